@@ -136,9 +136,20 @@ def second_difference_expr(x: Column, length: int) -> Column:
 
 
 def row_minmax_expr(x: Column) -> Column:
-    """Scale an array to [0, 1] by its own non-NULL min and max; flat arrays unchanged."""
-    lo, hi = F.array_min(x), F.array_max(x)
-    return F.when(hi == lo, x).otherwise(F.transform(x, lambda v: (v - lo) / (hi - lo)))
+    """Scale an array to [0, 1] by its own non-NULL min and max; flat arrays unchanged.
+
+    The array, its min and its max are bound once (one-element ``transform``s), so
+    neither an expensive input nor the bounds are recomputed per element.
+    """
+    def scale(s):
+        lo, hi = s["lo"], s["hi"]
+        return F.when(hi == lo, s["x"]).otherwise(F.transform(s["x"], lambda v: (v - lo) / (hi - lo)))
+
+    def bind(a):
+        bounds = F.struct(a.alias("x"), F.array_min(a).alias("lo"), F.array_max(a).alias("hi"))
+        return F.element_at(F.transform(F.array(bounds), scale), 1)
+
+    return F.element_at(F.transform(F.array(x), bind), 1)
 
 
 def dot_expr(x: Column, coef: Column) -> Column:

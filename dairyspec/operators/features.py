@@ -172,19 +172,25 @@ def bands_needed(feature_types) -> tuple[str, ...]:
 
 
 def spectral_block(layout: SpectralLayout, block: str, band_col: str | None = None):
-    """Expression and channel names of a spectral block, row-scaled to [0, 1].
+    """Column expression and channel names of a spectral block, row-scaled to [0, 1].
 
     'spc' is the default band, 'spc_rmR4' the band keeping 1800-2800, 'spc_de' the
     Savitzky-Golay derivative of the default band.  ``band_col`` names a column that
-    already holds the packed band (``band_<preset>``).  Scaling follows the cut and
-    the filter.
+    already holds the packed band (``band_<preset>``) or, for 'spc_de', its
+    derivative (see ``with_spectral_inputs``).  Scaling follows the cut and filter.
     """
     preset = block_band(block)
     band = layout.band(preset)
-    x = F.col(band_col or f"band_{preset}")
-    if block == "spc_de":
-        x = savgol_expr(x, len(band))
-    return row_minmax_expr(x), [str(w) for w in band.wavenumbers]
+    col = band_col or ("_derivative" if block == "spc_de" else f"band_{preset}")
+    return row_minmax_expr(F.col(col)), [str(w) for w in band.wavenumbers]
+
+
+def with_spectral_inputs(df: DataFrame, layout: SpectralLayout, block: str | None) -> DataFrame:
+    """Add the derivative column a 'spc_de' block reads, computed once per row."""
+    if block != "spc_de":
+        return df
+    band = layout.band("original")
+    return df.withColumn("_derivative", savgol_expr(F.col("band_original"), len(band)))
 
 
 def assemble_features(df: DataFrame, layout: SpectralLayout, feature_type: str,
@@ -198,6 +204,7 @@ def assemble_features(df: DataFrame, layout: SpectralLayout, feature_type: str,
     """
     keys = keys or []
     covs, spec = feature_blocks(feature_type)
+    df = with_spectral_inputs(df, layout, spec)
     cov_cols = [c for t, c in COVARIATE_TOKENS if t in covs and c != "parity"]
     scaled = column_minmax(df, cov_cols, keys) if cov_cols else df
     if "parity" in covs:

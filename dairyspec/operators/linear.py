@@ -101,7 +101,7 @@ def ridge_solve(n, mean, cxx, cxy, ybar, alpha: float):
     return beta, float(ybar - mean @ beta)
 
 
-def pls_solve(n, mean, cxx, cxy, ybar, syy, components: int, tol: float = 1e-12):
+def pls_solve(n, mean, cxx, cxy, ybar, syy, components: int, tol: float = 1e-12, full: bool = False):
     """PLS1 by the kernel algorithm on centred data scaled to unit sample sd.
 
     Each component: w = c/‖c‖, τ = wᵀCw, l = Cw/τ, q = cᵀw/τ, then C -= τ·l·lᵀ and
@@ -135,13 +135,15 @@ def pls_solve(n, mean, cxx, cxy, ybar, syy, components: int, tol: float = 1e-12)
         c_vec = c_vec - tau * q * lvec
     p = len(mean)
     if not ws:
-        return np.zeros(p), float(ybar), np.zeros((p, 0)), np.zeros(0), np.zeros(0)
+        empty = (np.zeros(p), float(ybar), np.zeros((p, 0)), np.zeros(0), np.zeros(0))
+        return empty + (np.zeros((p, 0)), sd_x, sd_y) if full else empty
     W = np.column_stack(ws)
     L = np.column_stack(ls)
     q = np.array(qs)
     b_scaled = W @ np.linalg.solve(L.T @ W, q)
     coef = b_scaled * sd_y / sd_x
-    return coef, float(ybar - mean @ coef), W, q, np.array(taus)
+    out = (coef, float(ybar - mean @ coef), W, q, np.array(taus))
+    return out + (L, sd_x, sd_y) if full else out
 
 
 def vip(W: np.ndarray, q: np.ndarray, tau: np.ndarray) -> np.ndarray:

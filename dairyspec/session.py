@@ -79,13 +79,15 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder when it feeds several branches.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    A reliable checkpoint writes to the shared folder the cluster names, so later
-    branches (and retries after a lost executor) read the files instead of recomputing
-    the plan.  Without a checkpoint folder the plan is returned unchanged.
+    Used where a plan feeds several branches: the branches (and task retries after a
+    lost executor) read the files instead of recomputing the plan.  Unlike an RDD
+    checkpoint, the plan runs once.  Without a checkpoint folder the plan is returned
+    unchanged.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        return df
+    return write_and_reload(df, fresh_path(spark, f"stages/{name}"))
