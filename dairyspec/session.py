@@ -52,10 +52,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def work_dir(spark: SparkSession, out_dir: str | None = None) -> str:
-    """Folder for tables a job writes: ``out_dir`` if given, else the checkpoint folder."""
+    """Folder for tables a job writes: ``out_dir`` if given, else the checkpoint folder,
+    else the session's warehouse folder (both shared locations on a cluster)."""
     if out_dir:
         return out_dir.rstrip("/")
-    found = checkpoint_dir(spark)
+    found = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not found:
         raise ValueError("no output folder: pass out_dir or set spark.checkpoint.dir")
     return found.rstrip("/") + "/dairyspec"
