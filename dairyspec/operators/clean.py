@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.buckets import lead_time_bucket, nan_to_null, parity_bucket, present
-from .ranges import RANGE, with_order_ranges
+from .ranges import RANGE, suggest_ranges, with_order_ranges
 
 IMPUTED = ["milkweightlbs", "cells"]
 REPORT_COVARIATES = ["disease", "disease_in", "milkweightlbs", "parity", "cells", "conductivity"]
@@ -21,24 +21,25 @@ REPORT_COVARIATES = ["disease", "disease_in", "milkweightlbs", "parity", "cells"
 def null_profile(df: DataFrame) -> DataFrame:
     """Row count and missing count (NULL, and NaN in floating columns) of every column.
 
-    One aggregate pass computes all counts; the single result row is unpivoted.  The
-    aggregate is written as one SQL string because the table is wide.
+    One aggregate pass counts the present values of every column (missing = rows -
+    present); the single result row is unpivoted.  The aggregate is written as one SQL
+    string because the table is wide.
     """
     fields = df.schema.fields
     exprs = ["count(1) AS `__rows`"]
     for i, f in enumerate(fields):
-        miss = f"`{f.name}` IS NULL"
+        value = f"`{f.name}`"
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            miss = f"({miss} OR isnan(`{f.name}`))"
-        exprs.append(f"count_if({miss}) AS m{i}")
+            value = f"nanvl({value}, NULL)"
+        exprs.append(f"count({value}) AS m{i}")
     wide = df.selectExpr(*exprs)
-    pairs = ", ".join(f"named_struct('column_name', '{f.name}', 'missing', m{i})" for i, f in enumerate(fields))
+    pairs = ", ".join(f"named_struct('column_name', '{f.name}', 'present', m{i})" for i, f in enumerate(fields))
     return wide.selectExpr("CAST(`__rows` AS BIGINT) AS rows", f"inline(array({pairs}))").select(
-        "column_name", "rows", F.col("missing").cast("long").alias("missing"))
+        "column_name", "rows", (F.col("rows") - F.col("present")).cast("long").alias("missing"))
 
 
 def interpolate_by_group(df: DataFrame, cols: list[str] = IMPUTED, by: str = "dim",
-                         order: str = "sample_id", ranges: int = 1) -> DataFrame:
+                         order: str = "sample_id", ranges: int | None = None) -> DataFrame:
     """Linear fill by row position within each ``by`` group, rows ordered by ``order``.
 
     A gap between present values lies on the straight line between its neighbours;
@@ -46,7 +47,12 @@ def interpolate_by_group(df: DataFrame, cols: list[str] = IMPUTED, by: str = "di
     change; rows with NULL ``by`` are returned as they are.  With ``ranges`` > 1 the
     order is split into ranges so a large group is spread over many tasks: positions and
     the nearest present neighbours are carried across ranges through a per-range table.
+    By default the range count follows the optimizer's size estimate of ``df``.
     """
+    if ranges is None:
+        ranges = suggest_ranges(df)
+    if ranges <= 1:
+        return _interpolate_single(df, cols, by, order)
     keyed = df.filter(F.col(by).isNotNull())
     unkeyed = df.filter(F.col(by).isNull())
     keyed = with_order_ranges(keyed, order, ranges)
@@ -94,6 +100,33 @@ def interpolate_by_group(df: DataFrame, cols: list[str] = IMPUTED, by: str = "di
     return out.unionByName(unkeyed)
 
 
+def _interpolate_single(df: DataFrame, cols: list[str], by: str, order: str) -> DataFrame:
+    """The same fill with one window per group (for groups that fit one task)."""
+    w = Window.partitionBy(by).orderBy(order)
+    pos = df.withColumn("_pos", F.row_number().over(w))
+
+    def point(c):
+        return F.when(F.col(c).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(c).alias("v")))
+
+    upto = Window.partitionBy(by).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    downto = Window.partitionBy(by).orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    out = pos
+    for c in cols:
+        prev = F.last(point(c), ignorenulls=True).over(upto)
+        out = out.withColumn(f"_prev_{c}", prev)
+    for c in cols:
+        out = out.withColumn(f"_next_{c}", F.last(point(c), ignorenulls=True).over(downto))
+    for c in cols:
+        prev, nxt = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
+        line = prev["v"] + (nxt["v"] - prev["v"]) * (F.col("_pos") - prev["p"]) / (nxt["p"] - prev["p"])
+        filled = (F.when(F.col(by).isNull() | F.col(c).isNotNull(), F.col(c))
+                  .when(prev.isNull(), F.lit(None).cast("double"))
+                  .when(nxt.isNull(), prev["v"])
+                  .otherwise(line))
+        out = out.withColumn(c, filled.cast("double"))
+    return out.select(*df.columns)
+
+
 def fill_group_mean(df: DataFrame, cols: list[str] = IMPUTED, by: str = "dim") -> DataFrame:
     """Fill remaining NULLs with the mean of the same ``by`` group; NULL groups untouched."""
     means = df.filter(F.col(by).isNotNull()).groupBy(by).agg(*[F.avg(c).alias(f"_gm_{c}") for c in cols])
@@ -111,7 +144,7 @@ def fill_global_mean(df: DataFrame, cols: list[str] = IMPUTED) -> DataFrame:
 
 
 def impute(df: DataFrame, cols: list[str] = IMPUTED, by: str = "dim", order: str = "sample_id",
-           ranges: int = 1) -> DataFrame:
+           ranges: int | None = None) -> DataFrame:
     """Interpolation within the group, then the group mean, then the column mean."""
     return fill_global_mean(fill_group_mean(interpolate_by_group(df, cols, by, order, ranges), cols, by), cols)
 
@@ -136,7 +169,7 @@ def log2_positive(c: str = "cells"):
     return F.when(present(c) & (x > 0), F.log2(x))
 
 
-def clean_samples(wide: DataFrame, ranges: int = 1, keep: list[str] | None = None,
+def clean_samples(wide: DataFrame, ranges: int | None = None, keep: list[str] | None = None,
                   extra: dict | None = None, impute_values: bool = True) -> DataFrame:
     """Imputed, filtered, recoded sample rows ready for cohort building.
 

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from ..functions.buckets import CASE_BUCKETS
 from ..functions.draws import draw
-from .ranges import RANGE, exact_position, group_sizes, with_hash_ranges
+from .ranges import RANGE, exact_position, group_sizes, suggest_ranges, with_hash_ranges
 
 MEMBER = ["time_group", "sample_id", "label", "dim"]
 
 
-def ranked(df: DataFrame, keys: list[str], seed: int, purpose: str, ranges: int = 1,
+def ranked(df: DataFrame, keys: list[str], seed: int, purpose: str, ranges: int | None = None,
            out: str = "position") -> DataFrame:
     """1-based random position of each row within its key group."""
+    if ranges is None:
+        ranges = suggest_ranges(df)
     u = df.withColumn("_u", draw(seed, purpose, *keys, "sample_id"))
     u = with_hash_ranges(u, "_u", ranges) if ranges > 1 else u.withColumn(RANGE, F.lit(0))
     pos = exact_position(u, keys, [F.col("_u"), F.col("sample_id")], ranged=ranges > 1, out=out)
@@ -52,7 +54,7 @@ def matched_cohorts(clean: DataFrame, seed: int = 42) -> DataFrame:
     return cases.unionByName(controls)
 
 
-def matched_cohorts_per_case(clean: DataFrame, seed: int = 42, ranges: int = 1) -> DataFrame:
+def matched_cohorts_per_case(clean: DataFrame, seed: int = 42, ranges: int | None = None) -> DataFrame:
     """Per case bucket and dim, min(cases, healthy rows) distinct random controls of that dim.
 
     Healthy rows of a dim are ranked once by a seeded draw; a bucket needing k controls
@@ -95,7 +97,7 @@ def _repeat(df: DataFrame, col: str, n: int) -> DataFrame:
     return df.withColumn(col, F.explode(F.sequence(F.lit(1), F.lit(n))))
 
 
-def balanced_resamples(cohorts: DataFrame, repeats: int = 50, seed: int = 7, ranges: int = 1,
+def balanced_resamples(cohorts: DataFrame, repeats: int = 50, seed: int = 7, ranges: int | None = None,
                        keys=("time_group",)) -> DataFrame:
     """For each cohort and repeat, the smaller class whole plus an equal random share of the larger.
 
@@ -109,7 +111,7 @@ def balanced_resamples(cohorts: DataFrame, repeats: int = 50, seed: int = 7, ran
     return out.select(*keys, F.col("repeat").cast("int"), "sample_id", "label")
 
 
-def outer_folds(members: DataFrame, k: int = 5, repeats: int = 5, seed: int = 11, ranges: int = 1,
+def outer_folds(members: DataFrame, k: int = 5, repeats: int = 5, seed: int = 11, ranges: int | None = None,
                 keys=("time_group",)) -> DataFrame:
     """Repeated shuffled k-fold split of each group, not stratified; sizes as ntile."""
     keys = list(keys)
@@ -120,7 +122,7 @@ def outer_folds(members: DataFrame, k: int = 5, repeats: int = 5, seed: int = 11
         "cv_repeat", F.col("cv_repeat").cast("int"))
 
 
-def inner_folds(outer: DataFrame, k: int = 5, seed: int = 13, ranges: int = 1, keys=("time_group",)) -> DataFrame:
+def inner_folds(outer: DataFrame, k: int = 5, seed: int = 13, ranges: int | None = None, keys=("time_group",)) -> DataFrame:
     """For each held-out outer fold, a shuffled k-fold split of the other folds' rows."""
     keys = list(keys)
     held = outer.select(*keys, "cv_repeat", F.col("outer_fold").alias("held_out")).distinct()
@@ -131,7 +133,7 @@ def inner_folds(outer: DataFrame, k: int = 5, seed: int = 13, ranges: int = 1, k
             .withColumnRenamed("held_out", "outer_fold"))
 
 
-def permute_labels(draw_rows: DataFrame, permutations: int = 1000, seed: int = 17, ranges: int = 1,
+def permute_labels(draw_rows: DataFrame, permutations: int = 1000, seed: int = 17, ranges: int | None = None,
                    keys=("time_group",)) -> DataFrame:
     """Label shuffles of one balanced draw per group, keeping its class counts.
 

@@ -46,7 +46,7 @@ def confusion_metrics(df: DataFrame, keys, label: str = "label", prediction: str
                     _ratio(tp, tp + fn).alias("sen"), _ratio(tn, tn + fp).alias("spc"))
 
 
-def roc_auc(df: DataFrame, keys, score: str = "score", label: str = "label", ranges: int = 1) -> DataFrame:
+def roc_auc(df: DataFrame, keys, score: str = "score", label: str = "label", ranges: int | None = None) -> DataFrame:
     """Exact area under the ROC curve per key group; ties count one half.
 
     Counts positives and negatives per distinct score, then a running count of

@@ -18,6 +18,19 @@ def _as_list(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def suggest_ranges(df: DataFrame, bytes_per_range: int = 256 << 20, most: int = 1024) -> int:
+    """Number of order ranges for ``df`` from the optimizer's size estimate (no job runs).
+
+    Small inputs get one range (a plain window); large ones one range per
+    ``bytes_per_range`` of estimated input, at most ``most``.
+    """
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1
+    return int(max(1, min(most, size // bytes_per_range)))
+
+
 def with_order_ranges(df: DataFrame, order: str, ranges: int, rel_error: float = 1e-3) -> DataFrame:
     """Add ``_range`` from approximate quantiles of a numeric ``order`` column.
 

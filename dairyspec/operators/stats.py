@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.distributions import rank_sum_p_udf
-from .ranges import RANGE
+from .ranges import RANGE, suggest_ranges
 
 
 def _list(x) -> list[str]:
@@ -32,14 +32,20 @@ def with_value_ranges(df: DataFrame, part, order: str, ranges: int) -> DataFrame
             .drop("_cuts"))
 
 
-def running_totals(df: DataFrame, part, order: str, cols: list[str], ranges: int = 1,
+def running_totals(df: DataFrame, part, order: str, cols: list[str], ranges: int | None = None,
                    prefix: str = "below_") -> DataFrame:
     """For each row, the sums of ``cols`` over rows with a smaller ``order`` in ``part``.
 
     Rows must be distinct in (part, order).  Sums run inside (part, range) and range
-    offsets come from a table with one row per (part, range).
+    offsets come from a table with one row per (part, range); by default the range
+    count follows the optimizer's size estimate, one plain window for small inputs.
     """
     part = _list(part)
+    if ranges is None:
+        ranges = suggest_ranges(df)
+    if ranges <= 1:
+        w1 = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select("*", *[F.coalesce(F.sum(c).over(w1), F.lit(0)).alias(f"{prefix}{c}") for c in cols])
     df = with_value_ranges(df, part, order, ranges)
     w = Window.partitionBy(*part, RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = df.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"_loc_{c}") for c in cols])
@@ -57,7 +63,7 @@ def value_counts(long: DataFrame, keys, value: str = "value") -> DataFrame:
     return long.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
 
 
-def quartiles(counts: DataFrame, keys, value: str = "value", ranges: int = 1,
+def quartiles(counts: DataFrame, keys, value: str = "value", ranges: int | None = None,
               probs=(0.25, 0.5, 0.75)) -> DataFrame:
     """Exact quantiles by linear interpolation between order statistics.
 
@@ -79,7 +85,7 @@ def quartiles(counts: DataFrame, keys, value: str = "value", ranges: int = 1,
     return wide
 
 
-def box_statistics(long: DataFrame, keys, value: str = "value", ranges: int = 1) -> DataFrame:
+def box_statistics(long: DataFrame, keys, value: str = "value", ranges: int | None = None) -> DataFrame:
     """Quartiles, 1.5·IQR whiskers, outlier count and mean per key group."""
     keys = _list(keys)
     counts = value_counts(long, keys, value)
@@ -98,7 +104,7 @@ def box_statistics(long: DataFrame, keys, value: str = "value", ranges: int = 1)
                       F.col("outliers").cast("long"), "mean")
 
 
-def density_profile(long: DataFrame, keys, value: str = "value", points: int = 512, ranges: int = 1) -> DataFrame:
+def density_profile(long: DataFrame, keys, value: str = "value", points: int = 512, ranges: int | None = None) -> DataFrame:
     """Gaussian kernel density at ``points`` evenly spaced values over each group's range.
 
     Bandwidth 0.9·min(sd, IQR/1.34)·n^(-1/5), with the sd alone when that minimum is 0
@@ -125,7 +131,7 @@ def density_profile(long: DataFrame, keys, value: str = "value", points: int = 5
 
 
 def pairwise_rank_sum(long: DataFrame, family, group: str, levels: list[str], value: str = "value",
-                      ranges: int = 1) -> DataFrame:
+                      ranges: int | None = None) -> DataFrame:
     """Two-sided rank-sum test for every pair of groups that both have values.
 
     ``long`` holds (family..., group, value).  One pass counts each distinct value per

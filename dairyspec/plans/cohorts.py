@@ -20,7 +20,7 @@ def matched_cohorts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
     return J.matched_cohorts(_clean(spark, data_dir), seed).select(*J.MEMBER)
 
 
-def matched_cohorts_per_case(spark: SparkSession, data_dir: str, seed: int = 42, ranges: int = 4) -> DataFrame:
+def matched_cohorts_per_case(spark: SparkSession, data_dir: str, seed: int = 42, ranges: int | None = None) -> DataFrame:
     """Each case with its own random healthy control of equal dim, distinct within a bucket."""
     return J.matched_cohorts_per_case(_clean(spark, data_dir), seed, ranges).select(*J.MEMBER)
 
@@ -34,19 +34,19 @@ def _kept(spark, data_dir, min_rows=10):
     return materialize(J.kept_cohorts(J.matched_cohorts(_clean(spark, data_dir)), min_rows))
 
 
-def balanced_resamples(spark: SparkSession, data_dir: str, repeats: int = 50, ranges: int = 4) -> DataFrame:
+def balanced_resamples(spark: SparkSession, data_dir: str, repeats: int = 50, ranges: int | None = None) -> DataFrame:
     """Fifty class-balanced draws of every kept cohort."""
     return J.balanced_resamples(_kept(spark, data_dir), repeats, ranges=ranges)
 
 
-def outer_folds(spark: SparkSession, data_dir: str, k: int = 5, repeats: int = 5, ranges: int = 4) -> DataFrame:
+def outer_folds(spark: SparkSession, data_dir: str, k: int = 5, repeats: int = 5, ranges: int | None = None) -> DataFrame:
     """Five repetitions of a shuffled five-fold split of every kept cohort."""
     members = _kept(spark, data_dir).select("time_group", "sample_id", "label")
     return J.outer_folds(members, k, repeats, ranges=ranges).select("time_group", "cv_repeat", "sample_id", "label",
                                                                      "outer_fold")
 
 
-def inner_folds(spark: SparkSession, data_dir: str, k: int = 5, repeats: int = 5, ranges: int = 4) -> DataFrame:
+def inner_folds(spark: SparkSession, data_dir: str, k: int = 5, repeats: int = 5, ranges: int | None = None) -> DataFrame:
     """Five shuffled inner folds of each outer training set."""
     members = _kept(spark, data_dir).select("time_group", "sample_id", "label")
     outer = materialize(J.outer_folds(members, k, repeats, ranges=ranges))
@@ -54,7 +54,7 @@ def inner_folds(spark: SparkSession, data_dir: str, k: int = 5, repeats: int = 5
                                                           "inner_fold")
 
 
-def permute_labels(spark: SparkSession, data_dir: str, permutations: int = 1000, ranges: int = 4) -> DataFrame:
+def permute_labels(spark: SparkSession, data_dir: str, permutations: int = 1000, ranges: int | None = None) -> DataFrame:
     """A thousand label shuffles of one balanced draw per kept cohort."""
     one = J.balanced_resamples(_kept(spark, data_dir), 1, seed=23, ranges=ranges).drop("repeat")
     return J.permute_labels(materialize(one), permutations, ranges=ranges).select(

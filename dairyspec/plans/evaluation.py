@@ -17,7 +17,7 @@ def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.confusion_metrics(read_result(spark, data_dir, "run_holdout_scores"), FIT)
 
 
-def roc_auc(spark: SparkSession, data_dir: str, ranges: int = 1) -> DataFrame:
+def roc_auc(spark: SparkSession, data_dir: str, ranges: int | None = None) -> DataFrame:
     """Exact ROC AUC of every outer fit's held-out scores."""
     return M.roc_auc(read_result(spark, data_dir, "run_holdout_scores"), FIT, ranges=ranges)
 

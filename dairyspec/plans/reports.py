@@ -58,7 +58,7 @@ def covariate_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers, outliers and mean of yield and log2 cell count per group."""
-    return S.box_statistics(_report_covariates(spark, data_dir), ["variable", "report_group"], ranges=4)
+    return S.box_statistics(_report_covariates(spark, data_dir), ["variable", "report_group"])
 
 
 def density_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SpectralLayo
     return df, SpectralLayout.of(df).validate()
 
 
-def cleaned(spark: SparkSession, data_dir: str, bands: tuple[str, ...] = (), ranges: int = 1,
+def cleaned(spark: SparkSession, data_dir: str, bands: tuple[str, ...] = (), ranges: int | None = None,
             keep: list[str] | None = None, impute_values: bool = True) -> tuple[DataFrame, SpectralLayout]:
     """Cleaned rows (see ``clean_samples``) with one packed array per requested band.
 
@@ -64,7 +64,7 @@ def _narrow(spark, data_dir):
     return df.select("sample_id", "dim", *[nan_to_null(c).alias(c) for c in C.IMPUTED])
 
 
-def interpolate_within_dim(spark: SparkSession, data_dir: str, ranges: int = 4) -> DataFrame:
+def interpolate_within_dim(spark: SparkSession, data_dir: str, ranges: int | None = None) -> DataFrame:
     """Linear interpolation of yield and cell count over file order within each dim."""
     return C.interpolate_by_group(_narrow(spark, data_dir), ranges=ranges)
 
@@ -124,7 +124,7 @@ def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.bucket_counts(clean)
 
 
-def clean_sample_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, ranges: int = 4) -> DataFrame:
+def clean_sample_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, ranges: int | None = None) -> DataFrame:
     """Impute, filter, recode and bucket the sample table, and publish the result.
 
     Writes, beside the cleaned table, the missing-value profile taken before cleaning

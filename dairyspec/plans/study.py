@@ -73,7 +73,7 @@ def study_cohorts(samples: DataFrame, cfg: StudyConfig) -> tuple[DataFrame, Data
     """Kept cohort members and the gate table (counts and skip reasons)."""
     base = samples.select("sample_id", "dim", "time_group")
     if cfg.matching == "per_case":
-        cohorts = J.matched_cohorts_per_case(base, cfg.seed, ranges=4)
+        cohorts = J.matched_cohorts_per_case(base, cfg.seed)
     else:
         cohorts = J.matched_cohorts(base, cfg.seed)
     cohorts = cohorts.filter(F.col("time_group").isin(*cfg.buckets))
@@ -191,7 +191,7 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str
     feats = materialize(feats)
     kept, gate = study_cohorts(feats, cfg)
     kept = materialize(kept)
-    draws = J.balanced_resamples(kept, cfg.repeats, seed=cfg.seed, ranges=4)
+    draws = J.balanced_resamples(kept, cfg.repeats, seed=cfg.seed)
     grid = experiment_grid(spark, cfg)
     inputs = study_inputs(draws, feats, grid, "repeat")
     records = run_records(spark, inputs, cfg, folder + "/records", "repeat", True, max_chunks)
@@ -203,8 +203,8 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str
     out["performance"] = M.performance_table(tables["run_metrics"], ["run_id", "model", "time_group", "feature_type"])
     out["best_summary"] = M.best_parameter_summary(tables["run_best_params"])
     if cfg.permutations > 0:
-        one = J.balanced_resamples(kept, 1, seed=cfg.seed + 1, ranges=4).drop("repeat")
-        perms = J.permute_labels(one, cfg.permutations, seed=cfg.seed + 2, ranges=4)
+        one = J.balanced_resamples(kept, 1, seed=cfg.seed + 1).drop("repeat")
+        perms = J.permute_labels(one, cfg.permutations, seed=cfg.seed + 2)
         perm_inputs = study_inputs(perms, feats, grid, "permutation")
         perm_rec = run_records(spark, perm_inputs, replace(cfg), folder + "/null_records", "permutation", False,
                                max_chunks)
@@ -223,14 +223,15 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str
 
 # ----------------------------------------------------------------------------- jobs
 def light_config(model: str, **kw) -> StudyConfig:
-    """A small configuration for quick runs: 3 resamples, one CV repeat, short grids."""
+    """A small configuration for quick runs: 3 resamples, one CV repeat, short grids,
+    one committed chunk per bucket."""
     cv = CVConfig(cv_repeats=1)
     if model == "rf":
         cv.grids = {"rf": {"*": [10.0, 20.0]}}
     if model == "lstm":
         cv = CVConfig(cv_repeats=1, grids={"lstm": {"*": [4.0, 8.0]}}, lstm_epochs=3, lstm_patience=2,
                       shap_samples=8, shap_background=8)
-    base = dict(models=(model,), repeats=3, cv=cv)
+    base = dict(models=(model,), repeats=3, cv=cv, chunk_keys=("time_group",))
     base.update(kw)
     return StudyConfig(**base)
 
