@@ -73,7 +73,7 @@ def read_wide_csv(spark: SparkSession, path: str, label_column: str = "sample_id
     """
     raw = (spark.read.option("header", True).option("nullValue", "NA")
            .option("positiveInf", "Inf").option("negativeInf", "-Inf")
-           .option("inferSchema", True).option("enforceSchema", False).csv(path))
+           .option("inferSchema", True).csv(path))
     renamed = []
     for i, c in enumerate(raw.columns):
         stem = c[1:] if c.startswith("X") else c

@@ -193,3 +193,22 @@ def test_regression(spark):
     assert r.slope == pytest.approx(0.6) and r.intercept == pytest.approx(2.2)
     assert r.se_slope == pytest.approx(0.282843, abs=1e-6) and r.t_slope == pytest.approx(2.121320, abs=1e-6)
     assert r.p_slope == pytest.approx(0.124027, abs=1e-6) and r.r2 == pytest.approx(0.6)
+
+
+def test_read_wide_csv(spark, scratch):
+    from dairyspec.sources.samples import SpectralLayout, pack_spectrum, read_wide_csv
+
+    path = f"{scratch}/wide.csv"
+    with open(path, "w") as fh:
+        # A made-up wide table: unnamed row label, R-style spectral headers, NA and Inf tokens.
+        fh.write(",disease,disease_in,X1041.48,X1000.5,X999.0,X1100.25,X1200,X1300,X1400,day_group\n")
+        fh.write("1,0,Inf,0.5,0.4,0.3,0.6,0.7,0.8,0.9,early\n")
+        fh.write("2,1,3,NA,0.2,0.1,0.3,0.4,0.5,0.6,late\n")
+    df = read_wide_csv(spark, path)
+    layout = SpectralLayout.of(df)
+    assert list(layout.wavenumbers) == [999.0, 1000.5, 1041.48, 1100.25, 1200.0, 1300.0, 1400.0]
+    packed, _ = pack_spectrum(df, layout)
+    rows = {r.sample_id: r for r in packed.collect()}
+    assert rows[1].disease_in == float("inf") and rows[2].disease_in == 3.0
+    assert rows[1].spectrum == [0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+    assert rows[2].spectrum[2] is None and rows[2].day_group == "late"
