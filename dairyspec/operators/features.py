@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.buckets import PARITY_LEVELS, nan_to_null
-from ..functions.spectral import (PEAKS, band_keep, first_difference_expr, peak_column,
+from ..functions.spectral import (PEAKS, first_difference_expr, peak_column,
                                   row_minmax_expr, savgol_expr, second_difference_expr)
 from ..sources.samples import SpectralLayout
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import cohorts as J
 from ..session import materialize
@@ -60,5 +59,3 @@ def permute_labels(spark: SparkSession, data_dir: str, permutations: int = 1000,
     return J.permute_labels(materialize(one), permutations, ranges=ranges).select(
         "time_group", "permutation", "sample_id", "label")
 
-
-__all__ = ["F"]

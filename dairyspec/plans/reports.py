@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.buckets import CASE_BUCKETS, REPORT_GROUPS, level_order, outcome_label, report_bucket
-from ..functions.spectral import PEAKS, peak_column
 from ..operators import clean as C
 from ..operators import features as X
 from ..operators import importance as I
@@ -191,5 +190,3 @@ def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ci.select("model", "feature_type", "time_group", level_order("time_group", CASE_BUCKETS).alias("bucket_order"),
                      "metric", "n", "mean", "ci_low", "ci_up")
 
-
-__all__ = ["PEAKS", "peak_column"]

@@ -5,7 +5,6 @@ import struct
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from dairyspec.operators import cohorts as J
 from dairyspec.plans import study as ST
