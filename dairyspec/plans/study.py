@@ -23,7 +23,8 @@ from ..functions.buckets import CASE_BUCKETS
 from ..functions.spectral import row_minmax_expr, savgol_expr
 from ..operators import cohorts as J
 from ..operators import metrics as M
-from ..operators.nested_cv import FEATURE_SETS, CVConfig, check_group_size, nested_cv_groups
+from ..operators.moment_cv import nested_cv_moments
+from ..operators.nested_cv import FEATURE_SETS, CVConfig, nested_cv_groups, oversize_groups
 from ..operators.features import feature_blocks
 from ..session import fresh_path, materialize
 from .samples import cleaned
@@ -116,9 +117,15 @@ def run_records(spark: SparkSession, inputs: DataFrame, cfg: StudyConfig, folder
     """Nested-CV records of every chunk, skipping chunks already committed in ``folder``.
 
     The joined inputs are checkpointed once, so each chunk's job starts from them.
+    Resamples up to ``max_group_rows`` rows run whole in one task each; larger ridge
+    and PLS-DA resamples run the distributed moment route, and both write the same
+    records into the chunk.
     """
     inputs = materialize(inputs)
-    check_group_size(inputs, cfg.cv, unit)
+    keys = ["model", "time_group", "feature_type", unit]
+    big = oversize_groups(inputs, cfg.cv, unit)
+    big_df = (spark.createDataFrame(big, f"model string, time_group string, feature_type string, {unit} int")
+              if big else None)
     chunks = [tuple(r) for r in inputs.select(*cfg.chunk_keys).distinct().orderBy(*cfg.chunk_keys).collect()]
     done_now = 0
     paths = []
@@ -133,7 +140,16 @@ def run_records(spark: SparkSession, inputs: DataFrame, cfg: StudyConfig, folder
         for k, v in zip(cfg.chunk_keys, values):
             c = F.col(k) == F.lit(v)
             cond = c if cond is None else cond & c
-        nested_cv_groups(inputs.filter(cond), cfg.cv, unit, with_inner).write.mode("errorifexists").parquet(path)
+        part = inputs.filter(cond)
+        if big_df is None:
+            records = nested_cv_groups(part, cfg.cv, unit, with_inner)
+        else:
+            # The oversize list has one row per resample: bounded by the configuration.
+            small = part.join(F.broadcast(big_df), on=keys, how="left_anti")
+            large = part.join(F.broadcast(big_df), on=keys, how="left_semi")
+            records = nested_cv_groups(small, cfg.cv, unit, with_inner).unionByName(
+                nested_cv_moments(large, cfg.cv, unit, with_inner))
+        records.write.mode("errorifexists").parquet(path)
         done_now += 1
     if not paths:
         return None
