@@ -279,6 +279,19 @@ def lstm_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = Non
     return _study_job(spark, data_dir, "lstm", cfg, out_dir)
 
 
+def per_case_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Ridge and PLS-DA study on per-case matched cohorts; returns the performance table.
+
+    Each case gets its own control of equal days in milk, so cohorts and resamples
+    grow with the table.  Resamples above ``max_group_rows`` are cross-validated by
+    the distributed moment route; smaller ones run whole in one task.
+    """
+    cfg = cfg or light_config("ridge", models=("ridge", "pls"), matching="per_case",
+                              feature_sets=("spc", "my+scc+dim+parity", "my+scc+dim+parity+totalfa+lactose+protein+spc"))
+    return _study_job(spark, data_dir, "ridge", cfg, out_dir)
+
+
 def permutation_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None,
                       out_dir: str | None = None) -> DataFrame:
     """Ridge study with a label-permutation null per cohort and feature set; returns p-values."""
