@@ -351,6 +351,8 @@ def nested_cv_moments(data: DataFrame, cfg: CVConfig, unit: str = "repeat", with
     feats = assemble_features(data, unit)
     if feats is None:
         return data.sparkSession.createDataFrame([], OUT_SCHEMA)
+    # Written once: the fold operators then read only the id columns of the usable rows.
+    feats = materialize(feats, "moment_features")
     rows = materialize(feats.join(fold_roles(feats, cfg, unit), on=[*keys, "sample_id"]), "moment_rows")
     steps = {r[0]: int(r[1] or 0) for r in rows.groupBy("feature_type").agg(F.max("steps")).collect()}
     models = materialize(fold_models(cell_sums(rows, unit), cfg, unit, steps, with_inner), "moment_models")
