@@ -46,7 +46,10 @@ from .linear import ridge_solve, vip
 from .nested_cv import LINEAR_MODELS, OUT_SCHEMA, PARAMS, CVConfig, stable_seed
 
 SHIFT = 0.5  # features lie in [0, 1]; sums are taken about the middle
-SCORE_ROWS = 50_000  # rows of one resample scored together in one task
+# Rows of one resample scored together in one task.  Each row yields about
+# 21 · candidates · cv_repeats score rows (held-out, validation and training roles),
+# so a part of 4,000 rows emits a few million rows at the study's grid sizes.
+SCORE_ROWS = 4_000
 ROLE_BASE = 1000  # a role is cv_repeat·1000² + outer_fold·1000 + inner_fold (0 = held out)
 
 
