@@ -24,7 +24,7 @@ from ..functions.spectral import row_minmax_expr, savgol_expr
 from ..operators import cohorts as J
 from ..operators import metrics as M
 from ..operators.moment_cv import nested_cv_moments
-from ..operators.nested_cv import FEATURE_SETS, CVConfig, nested_cv_groups, oversize_groups
+from ..operators.nested_cv import FEATURE_SETS, OUT_SCHEMA, CVConfig, nested_cv_groups, oversize_groups
 from ..operators.features import feature_blocks
 from ..session import fresh_path, materialize
 from .samples import cleaned
@@ -212,8 +212,8 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str
     inputs = study_inputs(draws, feats, grid, "repeat")
     records = run_records(spark, inputs, cfg, folder + "/records", "repeat", True, max_chunks)
     out = {"skipped": gate.filter(~F.col("kept")).select("time_group", "reason")}
-    if records is None:
-        return out
+    if records is None:  # no cohort kept: every table is empty, with its schema
+        records = spark.createDataFrame([], OUT_SCHEMA)
     tables = result_tables(records, cfg, layout)
     out.update(tables)
     out["performance"] = M.performance_table(tables["run_metrics"], ["run_id", "model", "time_group", "feature_type"])
@@ -224,6 +224,8 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str
         perm_inputs = study_inputs(perms, feats, grid, "permutation")
         perm_rec = run_records(spark, perm_inputs, replace(cfg), folder + "/null_records", "permutation", False,
                                max_chunks)
+        if perm_rec is None:
+            perm_rec = spark.createDataFrame([], OUT_SCHEMA)
         null = null_metrics(perm_rec, cfg)
         out["run_null_metrics"] = null
         obs = tables["run_metrics"].filter(F.col("phase") == "outer")

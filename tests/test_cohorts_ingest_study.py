@@ -159,3 +159,13 @@ def test_permutation_null_keeps_class_counts(spark, data_root):
     assert len(null) > 0 and set(null.permutation) == {1, 2, 3, 4}
     p = out["p_values"].toPandas().dropna(subset=["p"])
     assert ((p.p > 0) & (p.p <= 1)).all()
+
+
+def test_study_without_kept_cohorts_returns_empty_tables(spark, data_root):
+    from dairyspec.plans import study
+
+    cfg = study.light_config("ridge", feature_sets=("spc",), min_rows=10**9, permutations=2)
+    out = study.run_study(spark, data_root + "/sf0.001", cfg)
+    assert out["skipped"].count() == len(cfg.buckets)
+    for name in ("performance", "run_holdout_scores", "run_metrics", "run_null_metrics", "p_values"):
+        assert out[name].count() == 0, name
