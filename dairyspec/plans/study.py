@@ -116,12 +116,13 @@ def run_records(spark: SparkSession, inputs: DataFrame, cfg: StudyConfig, folder
                 with_inner: bool = True, max_chunks: int | None = None) -> DataFrame:
     """Nested-CV records of every chunk, skipping chunks already committed in ``folder``.
 
-    The joined inputs are checkpointed once, so each chunk's job starts from them.
+    The joined inputs are written once, laid out by the chunk keys, so each chunk's job
+    reads only its own folders.
     Resamples up to ``max_group_rows`` rows run whole in one task each; larger ridge
     and PLS-DA resamples run the distributed moment route, and both write the same
     records into the chunk.
     """
-    inputs = materialize(inputs)
+    inputs = materialize(inputs, "study_inputs", list(cfg.chunk_keys))
     keys = ["model", "time_group", "feature_type", unit]
     big = oversize_groups(inputs, cfg.cv, unit)
     big_df = (spark.createDataFrame(big, f"model string, time_group string, feature_type string, {unit} int")

@@ -71,24 +71,29 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     """Write ``df`` as Parquet at a new path and read it back.
 
     The reread cuts the lineage, so later stages (and task retries after a lost executor)
-    start from the written files instead of recomputing the whole plan.
+    start from the written files instead of recomputing the whole plan.  A partitioned
+    table is read back with its own schema, so partition values keep their types (a
+    bucket named '3' stays text) and the columns keep their order.
     """
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if partition_by:
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
     return df.sparkSession.read.parquet(path)
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where a plan feeds several branches: the branches (and task retries after a
     lost executor) read the files instead of recomputing the plan.  Unlike an RDD
     checkpoint, the plan runs once.  Without a checkpoint folder the plan is returned
-    unchanged.
+    unchanged.  ``partition_by`` lays the files out by those columns, so a later filter
+    on them reads only its own folders.
     """
     spark = df.sparkSession
     if not checkpoint_dir(spark):
         return df
-    return write_and_reload(df, fresh_path(spark, f"stages/{name}"))
+    return write_and_reload(df, fresh_path(spark, f"stages/{name}"), partition_by)
