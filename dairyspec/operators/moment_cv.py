@@ -44,12 +44,15 @@ from .features import COVARIATE_TOKENS, feature_blocks
 from .learners import pls_grid
 from .linear import ridge_solve, vip
 from .nested_cv import LINEAR_MODELS, OUT_SCHEMA, PARAMS, CVConfig, stable_seed
+from .ranges import suggest_ranges
 
 SHIFT = 0.5  # features lie in [0, 1]; sums are taken about the middle
 # Rows of one resample scored together in one task.  Each row yields about
 # 21 · candidates · cv_repeats score rows (held-out, validation and training roles),
 # so a part of 4,000 rows emits a few million rows at the study's grid sizes.
 SCORE_ROWS = 4_000
+FLUSH_VALUES = 32_000_000  # partial sums one task holds (256 MB) before emitting them
+SLICE_BYTES = 512 << 20  # input rows per task of the moment pass
 ROLE_BASE = 1000  # a role is cv_repeat·1000² + outer_fold·1000 + inner_fold (0 = held out)
 
 
@@ -127,11 +130,24 @@ def _explode_roles(pdf: pd.DataFrame):
     return row, *_decode(codes)
 
 
+def _cell_frame(acc: dict, cell: list[str]) -> pd.DataFrame:
+    frames = []
+    for key, vals in acc.items():
+        frame = pd.DataFrame({"idx": np.arange(len(vals), dtype=np.int64) - 2, "v": vals})
+        for k, v in zip(cell, key):
+            frame[k] = v
+        frames.append(frame)
+    return pd.concat(frames, ignore_index=True)[[*cell, "idx", "v"]]
+
+
 def cell_sums(rows: DataFrame, unit: str = "repeat") -> DataFrame:
     """Shifted sums per (keys, cv_repeat, outer_fold, inner_fold) as (idx, v) cells.
 
     idx -2 is the row count, -1 the positives, then Σx, Σyx and the upper triangle of
     Σxxᵀ (all about SHIFT).  Held-out cells (inner fold 0) carry only the two counts.
+    A task emits one set of sums per cell it meets, so the shuffle grows with the
+    number of tasks times p², not with the rows: ``rows`` should hold contiguous
+    slices of a resample per partition (see ``nested_cv_moments``).
     """
     keys = _keys(unit)
     cell = [*keys, "cv_repeat", "outer_fold", "inner_fold"]
@@ -139,8 +155,11 @@ def cell_sums(rows: DataFrame, unit: str = "repeat") -> DataFrame:
               "outer_fold int, inner_fold int, idx long, v double")
 
     def partial(batches):
+        # Sums are carried across the batches of a task and emitted once, or earlier
+        # when they would hold more than FLUSH_VALUES numbers.
+        acc: dict = {}
+        held = 0
         for pdf in batches:
-            out = []
             for gkey, sub in pdf.groupby(keys, sort=False):
                 X = np.vstack(sub["features"].to_numpy()).astype(float) - SHIFT
                 y = sub["label"].to_numpy(float)
@@ -156,12 +175,17 @@ def cell_sums(rows: DataFrame, unit: str = "repeat") -> DataFrame:
                     else:
                         Xr = X[r]
                         vals = np.concatenate([head, Xr.sum(0), yr @ Xr, (Xr.T @ Xr)[iu]])
-                    frame = pd.DataFrame({"idx": np.arange(len(vals), dtype=np.int64) - 2, "v": vals})
-                    for k, v in zip(cell, (*gkey, c, o, i)):
-                        frame[k] = v
-                    out.append(frame)
-            if out:
-                yield pd.concat(out, ignore_index=True)[[*cell, "idx", "v"]]
+                    k = (*gkey, int(c), int(o), int(i))
+                    if k in acc:
+                        acc[k] += vals
+                    else:
+                        acc[k] = vals
+                        held += len(vals)
+            if held > FLUSH_VALUES:
+                yield _cell_frame(acc, cell)
+                acc, held = {}, 0
+        if acc:
+            yield _cell_frame(acc, cell)
 
     sums = rows.select(*keys, "label", "features", "roles").mapInPandas(partial, schema)
     return sums.groupBy(*cell, "idx").agg(F.sum("v").alias("v"))
@@ -354,9 +378,15 @@ def nested_cv_moments(data: DataFrame, cfg: CVConfig, unit: str = "repeat", with
     feats = assemble_features(data, unit)
     if feats is None:
         return data.sparkSession.createDataFrame([], OUT_SCHEMA)
-    # Written once: the fold operators then read only the id columns of the usable rows.
+    # Written once: the fold operators then read only the id columns of the usable rows,
+    # and the roles (ids only) are written so the range sampling below does not redo them.
     feats = materialize(feats, "moment_features")
-    rows = materialize(feats.join(fold_roles(feats, cfg, unit), on=[*keys, "sample_id"]), "moment_rows")
+    roles = materialize(fold_roles(feats, cfg, unit), "moment_roles")
+    joined = feats.join(roles, on=[*keys, "sample_id"])
+    # Range partitions put contiguous slices of one resample in each task, so the moment
+    # pass emits one set of sums per slice rather than one per resample per task.
+    slices = suggest_ranges(joined, bytes_per_range=SLICE_BYTES, most=1 << 16)
+    rows = materialize(joined.repartitionByRange(slices, *keys, "sample_id"), "moment_rows")
     steps = {r[0]: int(r[1] or 0) for r in rows.groupBy("feature_type").agg(F.max("steps")).collect()}
     models = materialize(fold_models(cell_sums(rows, unit), cfg, unit, steps, with_inner), "moment_models")
     scores = materialize(score_rows(rows, models, unit, part_rows), "moment_scores")
