@@ -28,9 +28,9 @@ def group_moments(rows: DataFrame, group: str = "grp", features: str = "features
     """(grp, n, mean, cxx) per group, cxx the centred cross-product matrix (row-major p × p).
 
     Pass one: count and per-channel means by a JVM aggregate over exploded features
-    (bounded result: groups × p).  Pass two: per Arrow batch, centred cross-products of
-    each group's rows about its mean, emitted as upper-triangle cells and summed by
-    (group, cell) with map-side partial aggregation.
+    (bounded result: groups × p).  Pass two: per task, centred cross-products of each
+    group's rows about its mean, summed over the task's Arrow batches, emitted once as
+    upper-triangle cells and summed by (group, cell).
     """
     spark = rows.sparkSession
     means = (rows.select(group, F.posexplode(features).alias("pos", "v")).groupBy(group, "pos")
@@ -45,20 +45,19 @@ def group_moments(rows: DataFrame, group: str = "grp", features: str = "features
     bc = spark.sparkContext.broadcast(mean_vec)
 
     def partial(batches):
+        # Cross-products are carried across the task's batches and emitted once per
+        # group, so a task sends p(p+1)/2 cells per group, not per batch.
         mv = bc.value
+        acc: dict = {}
         for pdf in batches:
-            out_g, out_i, out_v = [], [], []
             for g, sub in pdf.groupby(group):
                 x = np.vstack(sub[features].to_numpy()) - mv[g]
-                c = x.T @ x
-                iu = _upper_index(c.shape[0])
-                vals = c[iu]
-                out_g.append(np.full(len(vals), g, dtype=object))
-                out_i.append(np.arange(len(vals), dtype=np.int64))
-                out_v.append(vals)
-            if out_g:
-                yield pd.DataFrame({"grp": np.concatenate(out_g), "cell": np.concatenate(out_i),
-                                    "v": np.concatenate(out_v)})
+                c = (x.T @ x)[_upper_index(x.shape[1])]
+                acc[g] = acc[g] + c if g in acc else c
+        if acc:
+            yield pd.DataFrame({"grp": np.concatenate([np.full(len(v), g, dtype=object) for g, v in acc.items()]),
+                                "cell": np.concatenate([np.arange(len(v), dtype=np.int64) for v in acc.values()]),
+                                "v": np.concatenate(list(acc.values()))})
 
     cells = (rows.select(F.col(group).alias("grp"), features).mapInPandas(partial, "grp string, cell long, v double")
              .groupBy("grp", "cell").agg(F.sum("v").alias("v")))
