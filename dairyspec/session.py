@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +35,29 @@ def build_session(master: str = "local[*]", app_name: str = "dairyspec",
     return builder.getOrCreate()
 
 
+_SHIPPED: dict[str, str] = {}
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Send this package to the executors once per application; returns the archive.
+
+    Functions that run in Python tasks are imported there by module name, so every
+    executor needs the package, as ``spark-submit --py-files`` would give it.  The
+    archive is built on the driver in a new folder and served by ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return _SHIPPED[app]
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="dairyspec-code-")
+    archive = shutil.make_archive(os.path.join(folder, "dairyspec"), "zip", root_dir=os.path.dirname(package),
+                                  base_dir=os.path.basename(package))
+    sc.addPyFile(archive)
+    _SHIPPED[app] = archive
+    return archive
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     sc = spark.sparkContext

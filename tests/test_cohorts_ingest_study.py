@@ -169,3 +169,14 @@ def test_study_without_kept_cohorts_returns_empty_tables(spark, data_root):
     assert out["skipped"].count() == len(cfg.buckets)
     for name in ("performance", "run_holdout_scores", "run_metrics", "run_null_metrics", "p_values"):
         assert out[name].count() == 0, name
+
+
+def test_package_is_shipped_once_per_application(spark):
+    import zipfile
+
+    from dairyspec.session import ship_package
+
+    archive = ship_package(spark)
+    assert ship_package(spark) == archive
+    names = zipfile.ZipFile(archive).namelist()
+    assert "dairyspec/__init__.py" in names and "dairyspec/operators/moment_cv.py" in names
