@@ -180,3 +180,16 @@ def test_package_is_shipped_once_per_application(spark):
     assert ship_package(spark) == archive
     names = zipfile.ZipFile(archive).namelist()
     assert "dairyspec/__init__.py" in names and "dairyspec/operators/moment_cv.py" in names
+
+
+def test_partitioned_stage_keeps_types_order_and_prunes(spark):
+    from dairyspec.session import materialize
+
+    df = spark.createDataFrame([("3", "spc", 1, 0.5), (">10", "my+scc", 2, 1.5), ("3", "my+scc", 3, 2.5)],
+                               "time_group string, feature_type string, repeat int, v double")
+    stage = materialize(df, "partitioned", ["time_group", "feature_type"])
+    assert stage.schema == df.schema
+    picked = stage.filter("time_group = '3' AND feature_type = 'spc'")
+    assert [tuple(r) for r in picked.collect()] == [("3", "spc", 1, 0.5)]
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(time_group" in plan
