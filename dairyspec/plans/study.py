@@ -92,16 +92,53 @@ def experiment_grid(spark: SparkSession, cfg: StudyConfig) -> DataFrame:
     return spark.createDataFrame(rows, "model string, feature_type string, block string")
 
 
-def study_inputs(members: DataFrame, feats: DataFrame, grid: DataFrame, unit: str) -> DataFrame:
-    """Memberships joined to features, one row per experiment, unit and sample."""
-    joined = members.join(feats.drop("time_group"), on="sample_id")
-    crossed = joined.crossJoin(F.broadcast(grid))
+def _with_block(crossed: DataFrame, unit: str) -> DataFrame:
     spec = (F.when(F.col("block") == "spc", F.col("spc")).when(F.col("block") == "spc_de", F.col("spc_de"))
             .when(F.col("block") == "spc_rmR4", F.col("spc_rmR4")))
     return crossed.select("model", "time_group", "feature_type", unit, "sample_id", "label", *COVARIATES,
                           spec.alias("spec"))
 
 
+def study_inputs(members: DataFrame, feats: DataFrame, grid: DataFrame, unit: str) -> DataFrame:
+    """Memberships joined to features, one row per experiment, unit and sample."""
+    joined = members.join(feats.drop("time_group"), on="sample_id")
+    return _with_block(joined.crossJoin(F.broadcast(grid)), unit)
+
+
+@dataclass
+class StudyInputs:
+    """The study inputs as identifiers, joined to features one chunk at a time.
+
+    ``members`` holds (time_group, unit, sample_id, label) per resample or shuffle,
+    ``grid`` the experiments, and ``feats`` each cohort member's features once per
+    bucket it belongs to, laid out by bucket.  No table stores a member's features once
+    per resample and feature set; each chunk builds only its own rows.
+    """
+
+    members: DataFrame
+    feats: DataFrame
+    grid: DataFrame
+    unit: str
+
+    @classmethod
+    def of(cls, members: DataFrame, feats: DataFrame, grid: DataFrame, unit: str) -> "StudyInputs":
+        members = materialize(members, f"members_{unit}", ["time_group"])
+        used = members.select("time_group", "sample_id").distinct()
+        cohort_feats = materialize(used.join(feats.drop("time_group"), on="sample_id"), f"member_features_{unit}",
+                                   ["time_group"])
+        return cls(members, cohort_feats, grid, unit)
+
+    def ids(self) -> DataFrame:
+        """(model, time_group, feature_type, unit, sample_id): identifiers only."""
+        crossed = self.members.crossJoin(F.broadcast(self.grid))
+        return crossed.select("model", "time_group", "feature_type", self.unit, "sample_id")
+
+    def rows(self, cond) -> DataFrame:
+        """Full input rows of the experiments that satisfy ``cond`` (a chunk filter)."""
+        crossed = self.members.crossJoin(F.broadcast(self.grid)).filter(cond)
+        return _with_block(crossed.join(self.feats, on=["time_group", "sample_id"]), self.unit)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -112,22 +149,27 @@ def _chunk_name(values) -> str:
     return "__".join(str(v).replace("/", "_").replace(">", "gt").replace("+", "p") for v in values)
 
 
-def run_records(spark: SparkSession, inputs: DataFrame, cfg: StudyConfig, folder: str, unit: str = "repeat",
+def run_records(spark: SparkSession, inputs, cfg: StudyConfig, folder: str, unit: str = "repeat",
                 with_inner: bool = True, max_chunks: int | None = None) -> DataFrame:
     """Nested-CV records of every chunk, skipping chunks already committed in ``folder``.
 
-    The joined inputs are written once, laid out by the chunk keys, so each chunk's job
-    reads only its own folders.
-    Resamples up to ``max_group_rows`` rows run whole in one task each; larger ridge
-    and PLS-DA resamples run the distributed moment route, and both write the same
-    records into the chunk.
+    ``inputs`` is a ``StudyInputs`` (each chunk joins its own members to the cohort
+    features) or a ready input DataFrame, which is then written once, laid out by the
+    chunk keys, so each chunk's job reads only its own folders.  Resamples up to
+    ``max_group_rows`` rows run whole in one task each; larger ridge and PLS-DA
+    resamples run the distributed moment route, and both write the same records into
+    the chunk.
     """
-    inputs = materialize(inputs, "study_inputs", list(cfg.chunk_keys))
+    if isinstance(inputs, StudyInputs):
+        ids, rows_of = inputs.ids(), inputs.rows
+    else:
+        inputs = materialize(inputs, "study_inputs", list(cfg.chunk_keys))
+        ids, rows_of = inputs, inputs.filter
     keys = ["model", "time_group", "feature_type", unit]
-    big = oversize_groups(inputs, cfg.cv, unit)
+    big = oversize_groups(ids, cfg.cv, unit)
     big_df = (spark.createDataFrame(big, f"model string, time_group string, feature_type string, {unit} int")
               if big else None)
-    chunks = [tuple(r) for r in inputs.select(*cfg.chunk_keys).distinct().orderBy(*cfg.chunk_keys).collect()]
+    chunks = [tuple(r) for r in ids.select(*cfg.chunk_keys).distinct().orderBy(*cfg.chunk_keys).collect()]
     done_now = 0
     paths = []
     for values in chunks:
@@ -141,7 +183,7 @@ def run_records(spark: SparkSession, inputs: DataFrame, cfg: StudyConfig, folder
         for k, v in zip(cfg.chunk_keys, values):
             c = F.col(k) == F.lit(v)
             cond = c if cond is None else cond & c
-        part = inputs.filter(cond)
+        part = rows_of(cond)
         if big_df is None:
             records = nested_cv_groups(part, cfg.cv, unit, with_inner)
         else:
@@ -210,7 +252,7 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str
     kept = materialize(kept)
     draws = J.balanced_resamples(kept, cfg.repeats, seed=cfg.seed)
     grid = experiment_grid(spark, cfg)
-    inputs = study_inputs(draws, feats, grid, "repeat")
+    inputs = StudyInputs.of(draws, feats, grid, "repeat")
     records = run_records(spark, inputs, cfg, folder + "/records", "repeat", True, max_chunks)
     out = {"skipped": gate.filter(~F.col("kept")).select("time_group", "reason")}
     if records is None:  # no cohort kept: every table is empty, with its schema
@@ -222,7 +264,7 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str
     if cfg.permutations > 0:
         one = J.balanced_resamples(kept, 1, seed=cfg.seed + 1).drop("repeat")
         perms = J.permute_labels(one, cfg.permutations, seed=cfg.seed + 2)
-        perm_inputs = study_inputs(perms, feats, grid, "permutation")
+        perm_inputs = StudyInputs.of(perms, feats, grid, "permutation")
         perm_rec = run_records(spark, perm_inputs, replace(cfg), folder + "/null_records", "permutation", False,
                                max_chunks)
         if perm_rec is None:
