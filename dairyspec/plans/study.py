@@ -92,9 +92,23 @@ def experiment_grid(spark: SparkSession, cfg: StudyConfig) -> DataFrame:
     return spark.createDataFrame(rows, "model string, feature_type string, block string")
 
 
-def _with_block(crossed: DataFrame, unit: str) -> DataFrame:
-    spec = (F.when(F.col("block") == "spc", F.col("spc")).when(F.col("block") == "spc_de", F.col("spc_de"))
-            .when(F.col("block") == "spc_rmR4", F.col("spc_rmR4")))
+BLOCKS = ("spc", "spc_de", "spc_rmR4")
+
+
+def _chunk_filter(values: dict):
+    """Equality on every chunk key; None for an empty chunk key set."""
+    cond = None
+    for k, v in values.items():
+        c = F.col(k) == F.lit(v)
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _with_block(crossed: DataFrame, unit: str, blocks=BLOCKS) -> DataFrame:
+    """Input rows with ``spec`` taken from the row's block; only ``blocks`` are read."""
+    spec = F.lit(None).cast("array<double>")
+    for b in blocks:
+        spec = F.when(F.col("block") == b, F.col(b)).otherwise(spec)
     return crossed.select("model", "time_group", "feature_type", unit, "sample_id", "label", *COVARIATES,
                           spec.alias("spec"))
 
@@ -133,10 +147,19 @@ class StudyInputs:
         crossed = self.members.crossJoin(F.broadcast(self.grid))
         return crossed.select("model", "time_group", "feature_type", self.unit, "sample_id")
 
-    def rows(self, cond) -> DataFrame:
-        """Full input rows of the experiments that satisfy ``cond`` (a chunk filter)."""
-        crossed = self.members.crossJoin(F.broadcast(self.grid)).filter(cond)
-        return _with_block(crossed.join(self.feats, on=["time_group", "sample_id"]), self.unit)
+    def rows(self, values: dict) -> DataFrame:
+        """Full input rows of one chunk, given its key values.
+
+        Only the spectral blocks of the chunk's feature sets are read, and the bucket
+        filter reaches both written tables' folder layout.
+        """
+        cond = _chunk_filter(values)
+        experiments = self.grid.collect()  # one row per model and feature set
+        blocks = sorted({r["block"] for r in experiments if r["block"] and
+                         all(r[k] == v for k, v in values.items() if k in ("model", "feature_type"))})
+        crossed = self.members.crossJoin(F.broadcast(self.grid))
+        crossed = crossed.filter(cond) if cond is not None else crossed
+        return _with_block(crossed.join(self.feats, on=["time_group", "sample_id"]), self.unit, blocks)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -164,7 +187,11 @@ def run_records(spark: SparkSession, inputs, cfg: StudyConfig, folder: str, unit
         ids, rows_of = inputs.ids(), inputs.rows
     else:
         inputs = materialize(inputs, "study_inputs", list(cfg.chunk_keys))
-        ids, rows_of = inputs, inputs.filter
+        ids = inputs
+
+        def rows_of(values: dict) -> DataFrame:
+            cond = _chunk_filter(values)
+            return inputs.filter(cond) if cond is not None else inputs
     keys = ["model", "time_group", "feature_type", unit]
     big = oversize_groups(ids, cfg.cv, unit)
     big_df = (spark.createDataFrame(big, f"model string, time_group string, feature_type string, {unit} int")
@@ -179,11 +206,7 @@ def run_records(spark: SparkSession, inputs, cfg: StudyConfig, folder: str, unit
             continue
         if max_chunks is not None and done_now >= max_chunks:
             raise StudyStopped(f"stopped after {done_now} chunks")
-        cond = None
-        for k, v in zip(cfg.chunk_keys, values):
-            c = F.col(k) == F.lit(v)
-            cond = c if cond is None else cond & c
-        part = rows_of(cond)
+        part = rows_of(dict(zip(cfg.chunk_keys, values)))
         if big_df is None:
             records = nested_cv_groups(part, cfg.cv, unit, with_inner)
         else:
