@@ -1,9 +1,10 @@
 """The case-control study as Spark jobs: cohorts, resamples, nested CV and result tables.
 
-``run_study`` composes the pieces: clean the sample table and build the spectral
-blocks once per sample; match cohorts and drop the small ones; draw balanced
-resamples (identifiers only); join the features to the memberships; run one nested
-cross-validation per (model, bucket, feature set, resample) task; and derive the
+``run_study`` composes the pieces: clean the sample table (covariates only); match
+cohorts and drop the small ones; build the spectral blocks once per cohort member;
+draw balanced resamples (identifiers only); join each chunk's members to their
+features; run one nested cross-validation per (model, bucket, feature set, resample)
+task, or the distributed moment route for oversize linear resamples; and derive the
 result tables with the same evaluation operators that read stored runs.
 
 Records are written chunk by chunk (by default one chunk per bucket and feature set)
@@ -28,6 +29,7 @@ from ..operators.nested_cv import FEATURE_SETS, OUT_SCHEMA, CVConfig, nested_cv_
 from ..operators.features import feature_blocks
 from ..session import fresh_path, materialize
 from .samples import cleaned
+from .samples import samples as wide_samples
 
 COVARIATES = ["milkweightlbs", "cells", "dim", "totalfa", "lactose", "protein", "parity"]
 KEYS = ["run_id", "model", "time_group", "feature_type", "repeat"]
@@ -54,10 +56,22 @@ class StudyStopped(Exception):
     """Raised when a run stops early after ``max_chunks`` chunks (an interruption)."""
 
 
-def sample_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned samples with covariates and the three pre-scaled spectral blocks."""
-    clean, layout = cleaned(spark, data_dir, bands=("original", "rmR4"))
-    clean = materialize(clean, "clean_bands")
+def sample_features(spark: SparkSession, data_dir: str, members: DataFrame | None = None,
+                    clean: DataFrame | None = None) -> tuple[DataFrame, object]:
+    """Cleaned samples with covariates and the three pre-scaled spectral blocks.
+
+    With ``members`` (a table with ``sample_id``), spectra are packed, derived and
+    scaled only for those samples, so the spectral work follows the cohorts rather than
+    the whole table.  ``clean`` is the cleaned covariate table when already built.
+    """
+    wide, layout = wide_samples(spark, data_dir)
+    if clean is None:
+        clean, _ = cleaned(spark, data_dir)
+    bands = wide.select("sample_id", layout.band("original").array().alias("band_original"),
+                        layout.band("rmR4").array().alias("band_rmR4"))
+    if members is not None:
+        bands = bands.join(members.select("sample_id").distinct(), on="sample_id", how="left_semi")
+    clean = materialize(clean.join(bands, on="sample_id"), "clean_bands")
     n_orig = len(layout.band("original"))
     # The derivative is its own column first, so the scaling refers to it rather than
     # repeating the filter expression four times.
@@ -269,10 +283,12 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str
     skip table and, with permutations, the null metrics and p-values.
     """
     folder = folder or fresh_path(spark, "study", out_dir)
-    feats, layout = sample_features(spark, data_dir)
-    feats = materialize(feats)
-    kept, gate = study_cohorts(feats, cfg)
+    # Cohorts come from the narrow cleaned table; spectra are prepared for members only.
+    clean = materialize(cleaned(spark, data_dir)[0], "clean")
+    kept, gate = study_cohorts(clean, cfg)
     kept = materialize(kept)
+    feats, layout = sample_features(spark, data_dir, kept, clean)
+    feats = materialize(feats)
     draws = J.balanced_resamples(kept, cfg.repeats, seed=cfg.seed)
     grid = experiment_grid(spark, cfg)
     inputs = StudyInputs.of(draws, feats, grid, "repeat")
