@@ -71,7 +71,7 @@ def sample_features(spark: SparkSession, data_dir: str, members: DataFrame | Non
                         layout.band("rmR4").array().alias("band_rmR4"))
     if members is not None:
         bands = bands.join(members.select("sample_id").distinct(), on="sample_id", how="left_semi")
-    clean = materialize(clean.join(bands, on="sample_id"), "clean_bands")
+    clean = clean.join(bands, on="sample_id")
     n_orig = len(layout.band("original"))
     # The derivative is its own column first, so the scaling refers to it rather than
     # repeating the filter expression four times.
