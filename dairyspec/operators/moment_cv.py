@@ -140,7 +140,7 @@ def _cell_frame(acc: dict, cell: list[str]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True)[[*cell, "idx", "v"]]
 
 
-def cell_sums(rows: DataFrame, unit: str = "repeat") -> DataFrame:
+def cell_sums(rows: DataFrame, unit: str = "repeat", flush_values: int = FLUSH_VALUES) -> DataFrame:
     """Shifted sums per (keys, cv_repeat, outer_fold, inner_fold) as (idx, v) cells.
 
     idx -2 is the row count, -1 the positives, then Σx, Σyx and the upper triangle of
@@ -156,7 +156,7 @@ def cell_sums(rows: DataFrame, unit: str = "repeat") -> DataFrame:
 
     def partial(batches):
         # Sums are carried across the batches of a task and emitted once, or earlier
-        # when they would hold more than FLUSH_VALUES numbers.
+        # when they would hold more than ``flush_values`` numbers.
         acc: dict = {}
         held = 0
         for pdf in batches:
@@ -181,7 +181,7 @@ def cell_sums(rows: DataFrame, unit: str = "repeat") -> DataFrame:
                     else:
                         acc[k] = vals
                         held += len(vals)
-            if held > FLUSH_VALUES:
+            if held > flush_values:
                 yield _cell_frame(acc, cell)
                 acc, held = {}, 0
         if acc:
