@@ -11,17 +11,29 @@ from ..functions.distributions import t_quantile_udf, t_two_sided_udf
 PROFILE_BANDS = [("3000-2800", 2800.0, 3000.0), ("1800-1700", 1700.0, 1800.0), ("1585-1000", 1000.0, 1585.0)]
 
 
-def group_contrast(long: DataFrame, max_days: float = 3.0) -> DataFrame:
-    """Per wavenumber, |mean of healthy rows - mean of cases within ``max_days``|.
+def contrast_rows(max_days: float = 3.0):
+    """Rows that feed either mean of the group contrast: healthy, or a case within ``max_days``."""
+    return _healthy() | _near_case(max_days)
+
+
+def _healthy():
+    return F.col("disease_in") == F.lit(float("inf"))
+
+
+def _near_case(max_days: float):
+    return (F.col("disease") == 1) & (F.col("disease_in") >= 0) & (F.col("disease_in") <= max_days)
+
+
+def group_contrast(long: DataFrame, max_days: float = 3.0, keys=("wavenumber",)) -> DataFrame:
+    """Per channel, |mean of healthy rows - mean of cases within ``max_days``|.
 
     Healthy rows have disease_in +Infinity; cases have disease 1 and 0 <= disease_in <=
-    ``max_days``.  ``long`` holds (disease, disease_in, wavenumber, value).
+    ``max_days``.  ``long`` holds (disease, disease_in, value) and the channel ``keys``.
     """
-    healthy = F.col("disease_in") == F.lit(float("inf"))
-    case = (F.col("disease") == 1) & (F.col("disease_in") >= 0) & (F.col("disease_in") <= max_days)
-    agg = long.groupBy("wavenumber").agg(F.avg(F.when(healthy, F.col("value"))).alias("mean_h"),
-                                         F.avg(F.when(case, F.col("value"))).alias("mean_c"))
-    return agg.select("wavenumber", "mean_h", "mean_c", F.abs(F.col("mean_h") - F.col("mean_c")).alias("contrast"))
+    keys = list(keys)
+    agg = long.groupBy(*keys).agg(F.avg(F.when(_healthy(), F.col("value"))).alias("mean_h"),
+                                  F.avg(F.when(_near_case(max_days), F.col("value"))).alias("mean_c"))
+    return agg.select(*keys, "mean_h", "mean_c", F.abs(F.col("mean_h") - F.col("mean_c")).alias("contrast"))
 
 
 def band_name(w="wavenumber"):

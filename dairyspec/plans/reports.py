@@ -131,8 +131,18 @@ def box_statistics_approx(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 
 def contrast(spark: SparkSession, data_dir: str, max_days: float = 3.0) -> DataFrame:
-    _, _, long = _spectral_long(spark, data_dir)
-    return I.group_contrast(long, max_days)
+    """Group contrast with one row per spectral column, even when no row qualifies.
+
+    Only healthy rows and near-diagnosis cases feed either mean, so they are selected
+    before the spectrum is unrolled: the predicate reaches the Parquet scan and other
+    rows are never exploded.  The means are keyed by channel position and joined onto
+    the axis; both sides hold one row per column, a size set by the schema.
+    """
+    df, layout = samples(spark, data_dir)
+    rows = df.filter(I.contrast_rows(max_days))
+    long = X.spectrum_long(rows, layout, keys=("disease", "disease_in"))
+    per_pos = I.group_contrast(long, max_days, keys=("pos",))
+    return layout.axis(spark).join(per_pos, on="pos", how="left").select("wavenumber", "mean_h", "mean_c", "contrast")
 
 
 def group_contrast(spark: SparkSession, data_dir: str) -> DataFrame:

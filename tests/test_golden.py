@@ -212,3 +212,20 @@ def test_read_wide_csv(spark, scratch):
     assert rows[1].disease_in == float("inf") and rows[2].disease_in == 3.0
     assert rows[1].spectrum == [0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
     assert rows[2].spectrum[2] is None and rows[2].day_group == "late"
+
+
+def test_group_contrast_has_a_row_per_channel_and_ignores_other_rows(spark, scratch):
+    from dairyspec.plans.reports import group_contrast
+
+    channels = [f"wn_{w}_00" for w in range(1000, 1008)]
+    # Made-up sample table: one healthy row, one case two days out, and rows that feed neither mean.
+    rows = [(1, 0, float("inf"), *[1.0] * 8), (2, 1, 2.0, *[3.0] * 8), (3, 1, 9.0, *[50.0] * 8),
+            (4, 2, 1.0, *[70.0] * 8)]
+    schema = "sample_id long, disease int, disease_in double, " + ", ".join(f"{c} double" for c in channels)
+    spark.createDataFrame(rows, schema).write.parquet(scratch + "/with/milk_samples.parquet")
+    got = group_contrast(spark, scratch + "/with").orderBy("wavenumber").collect()
+    assert [r["wavenumber"] for r in got] == [float(w) for w in range(1000, 1008)]
+    assert all(r["mean_h"] == 1.0 and r["mean_c"] == 3.0 and r["contrast"] == 2.0 for r in got)
+    spark.createDataFrame(rows[2:], schema).write.parquet(scratch + "/without/milk_samples.parquet")
+    none = group_contrast(spark, scratch + "/without").collect()
+    assert len(none) == 8 and all(r["mean_h"] is None and r["contrast"] is None for r in none)
