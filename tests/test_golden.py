@@ -229,3 +229,16 @@ def test_group_contrast_has_a_row_per_channel_and_ignores_other_rows(spark, scra
     spark.createDataFrame(rows[2:], schema).write.parquet(scratch + "/without/milk_samples.parquet")
     none = group_contrast(spark, scratch + "/without").collect()
     assert len(none) == 8 and all(r["mean_h"] is None and r["contrast"] is None for r in none)
+
+
+def test_auc_score_matches_pairwise_counting():
+    rng = np.random.default_rng(0)
+    for _ in range(200):
+        n = int(rng.integers(1, 40))
+        y = rng.integers(0, 2, n)
+        s = rng.integers(0, 5, n).astype(float) if rng.random() < 0.5 else rng.normal(size=n)
+        pos, neg = s[y == 1], s[y == 0]
+        want = (sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
+                if len(pos) and len(neg) else math.nan)
+        got = auc_score(y, s)
+        assert (math.isnan(got) and math.isnan(want)) or abs(got - want) < 1e-12
