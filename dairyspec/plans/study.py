@@ -133,13 +133,19 @@ def study_inputs(members: DataFrame, feats: DataFrame, grid: DataFrame, unit: st
     return _with_block(joined.crossJoin(F.broadcast(grid)), unit)
 
 
+def cohort_features(kept: DataFrame, feats: DataFrame) -> DataFrame:
+    """Features of every kept cohort member, once per bucket it belongs to, laid out by bucket."""
+    used = kept.select("time_group", "sample_id").distinct()
+    return materialize(used.join(feats.drop("time_group"), on="sample_id"), "member_features", ["time_group"])
+
+
 @dataclass
 class StudyInputs:
     """The study inputs as identifiers, joined to features one chunk at a time.
 
     ``members`` holds (time_group, unit, sample_id, label) per resample or shuffle,
     ``grid`` the experiments, and ``feats`` each cohort member's features once per
-    bucket it belongs to, laid out by bucket.  No table stores a member's features once
+    bucket it belongs to, laid out by bucket (``cohort_features``).  No table stores a member's features once
     per resample and feature set; each chunk builds only its own rows.
     """
 
@@ -149,12 +155,9 @@ class StudyInputs:
     unit: str
 
     @classmethod
-    def of(cls, members: DataFrame, feats: DataFrame, grid: DataFrame, unit: str) -> "StudyInputs":
-        members = materialize(members, f"members_{unit}", ["time_group"])
-        used = members.select("time_group", "sample_id").distinct()
-        cohort_feats = materialize(used.join(feats.drop("time_group"), on="sample_id"), f"member_features_{unit}",
-                                   ["time_group"])
-        return cls(members, cohort_feats, grid, unit)
+    def of(cls, members: DataFrame, member_feats: DataFrame, grid: DataFrame, unit: str) -> "StudyInputs":
+        """``member_feats`` from ``cohort_features`` of cohorts that hold every member."""
+        return cls(materialize(members, f"members_{unit}", ["time_group"]), member_feats, grid, unit)
 
     def ids(self) -> DataFrame:
         """(model, time_group, feature_type, unit, sample_id): identifiers only."""
@@ -288,10 +291,10 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str
     kept, gate = study_cohorts(clean, cfg)
     kept = materialize(kept)
     feats, layout = sample_features(spark, data_dir, kept, clean)
-    feats = materialize(feats)
+    member_feats = cohort_features(kept, feats)
     draws = J.balanced_resamples(kept, cfg.repeats, seed=cfg.seed)
     grid = experiment_grid(spark, cfg)
-    inputs = StudyInputs.of(draws, feats, grid, "repeat")
+    inputs = StudyInputs.of(draws, member_feats, grid, "repeat")
     records = run_records(spark, inputs, cfg, folder + "/records", "repeat", True, max_chunks)
     out = {"skipped": gate.filter(~F.col("kept")).select("time_group", "reason")}
     if records is None:  # no cohort kept: every table is empty, with its schema
@@ -303,7 +306,7 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str
     if cfg.permutations > 0:
         one = J.balanced_resamples(kept, 1, seed=cfg.seed + 1).drop("repeat")
         perms = J.permute_labels(one, cfg.permutations, seed=cfg.seed + 2)
-        perm_inputs = StudyInputs.of(perms, feats, grid, "permutation")
+        perm_inputs = StudyInputs.of(perms, member_feats, grid, "permutation")
         perm_rec = run_records(spark, perm_inputs, replace(cfg), folder + "/null_records", "permutation", False,
                                max_chunks)
         if perm_rec is None:
