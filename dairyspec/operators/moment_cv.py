@@ -285,7 +285,8 @@ SCORE_FIELDS = [T.StructField("cv_repeat", T.IntegerType()), T.StructField("oute
 def score_rows(rows: DataFrame, models: DataFrame, unit: str = "repeat", part_rows: int = SCORE_ROWS) -> DataFrame:
     """Scores of every row under every model it is scored by, as long rows.
 
-    ``phase`` is 'train' or 'val' for inner fits and 'test' for the outer refits.
+    ``phase`` is 'train' or 'val' for inner fits and 'test' for the outer refits;
+    ``sample_id`` is kept on 'test' rows only.
     Rows of a resample are split into ceil(n / part_rows) hash parts; each part is
     co-grouped with a copy of its resample's models.
     """
@@ -325,8 +326,11 @@ def score_rows(rows: DataFrame, models: DataFrame, unit: str = "repeat", part_ro
                 if len(ri) == 0:
                     continue
                 sc = s[ri, ci]
+                # Only held-out rows become records; inner metrics need label and score alone.
+                ids = (sid[rr[ri]] if phase == "test" else
+                       pd.arrays.IntegerArray(np.zeros(len(ri), np.int64), np.ones(len(ri), bool)))
                 out.append(pd.DataFrame({"cv_repeat": c, "outer_fold": o, "fit": fits[ci], "param_value": vals[ci],
-                                         "phase": phase, "sample_id": sid[rr[ri]], "label": y[rr[ri]],
+                                         "phase": phase, "sample_id": ids, "label": y[rr[ri]],
                                          "score": sc, "prediction": (sc > threshold).astype(np.int64)}))
         if not out:
             return pd.DataFrame(columns=names)
