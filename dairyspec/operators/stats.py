@@ -109,7 +109,8 @@ def density_profile(long: DataFrame, keys, value: str = "value", points: int = 5
 
     Bandwidth 0.9·min(sd, IQR/1.34)·n^(-1/5), with the sd alone when that minimum is 0
     (then |value| for a constant group, then 1).  Groups under two values are dropped.
-    The kernel sum runs over distinct values weighted by their counts.
+    The kernel sum runs over distinct values weighted by their counts.  The grid of
+    ``points`` rows per group is broadcast, so groups should be few (report groups).
     """
     keys = _list(keys)
     counts = value_counts(long, keys, value)
@@ -123,7 +124,9 @@ def density_profile(long: DataFrame, keys, value: str = "value", points: int = 5
     grid = g.select(*keys, "n", "bw", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"),
                     "lo", "hi")
     grid = grid.withColumn("x", F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
-    joined = counts.join(grid, on=keys)
+    # The grid holds ``points`` rows per group, a size set by the group list; broadcasting
+    # it keeps a large group's distinct values spread over all tasks.
+    joined = counts.join(F.broadcast(grid), on=keys)
     z = (F.col("x") - F.col(value)) / F.col("bw")
     phi = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
     dens = joined.groupBy(*keys, "point", "x", "n", "bw").agg(F.sum(F.col("c") * phi).alias("_s"))
