@@ -211,8 +211,6 @@ def run_records(spark: SparkSession, inputs, cfg: StudyConfig, folder: str, unit
             return inputs.filter(cond) if cond is not None else inputs
     keys = ["model", "time_group", "feature_type", unit]
     big = oversize_groups(ids, cfg.cv, unit)
-    big_df = (spark.createDataFrame(big, f"model string, time_group string, feature_type string, {unit} int")
-              if big else None)
     chunks = [tuple(r) for r in ids.select(*cfg.chunk_keys).distinct().orderBy(*cfg.chunk_keys).collect()]
     done_now = 0
     paths = []
@@ -223,11 +221,14 @@ def run_records(spark: SparkSession, inputs, cfg: StudyConfig, folder: str, unit
             continue
         if max_chunks is not None and done_now >= max_chunks:
             raise StudyStopped(f"stopped after {done_now} chunks")
-        part = rows_of(dict(zip(cfg.chunk_keys, values)))
-        if big_df is None:
+        chosen = dict(zip(cfg.chunk_keys, values))
+        part = rows_of(chosen)
+        here = [b for b in big if all(b[keys.index(k)] == v for k, v in chosen.items() if k in keys)]
+        if not here:
             records = nested_cv_groups(part, cfg.cv, unit, with_inner)
         else:
             # The oversize list has one row per resample: bounded by the configuration.
+            big_df = spark.createDataFrame(here, f"model string, time_group string, feature_type string, {unit} int")
             small = part.join(F.broadcast(big_df), on=keys, how="left_anti")
             large = part.join(F.broadcast(big_df), on=keys, how="left_semi")
             records = nested_cv_groups(small, cfg.cv, unit, with_inner).unionByName(
