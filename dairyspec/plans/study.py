@@ -127,12 +127,6 @@ def _with_block(crossed: DataFrame, unit: str, blocks=BLOCKS) -> DataFrame:
                           spec.alias("spec"))
 
 
-def study_inputs(members: DataFrame, feats: DataFrame, grid: DataFrame, unit: str) -> DataFrame:
-    """Memberships joined to features, one row per experiment, unit and sample."""
-    joined = members.join(feats.drop("time_group"), on="sample_id")
-    return _with_block(joined.crossJoin(F.broadcast(grid)), unit)
-
-
 def cohort_features(kept: DataFrame, feats: DataFrame) -> DataFrame:
     """Features of every kept cohort member, once per bucket it belongs to, laid out by bucket."""
     used = kept.select("time_group", "sample_id").distinct()
