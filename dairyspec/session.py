@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,9 +54,15 @@ def ship_package(spark: SparkSession) -> str:
     if app in _SHIPPED:
         return _SHIPPED[app]
     package = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="dairyspec-code-")
-    archive = shutil.make_archive(os.path.join(folder, "dairyspec"), "zip", root_dir=os.path.dirname(package),
-                                  base_dir=os.path.basename(package))
+    root = os.path.dirname(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="dairyspec-code-"), "dairyspec.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(archive)
     _SHIPPED[app] = archive
     return archive

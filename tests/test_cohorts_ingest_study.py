@@ -180,6 +180,7 @@ def test_package_is_shipped_once_per_application(spark):
     assert ship_package(spark) == archive
     names = zipfile.ZipFile(archive).namelist()
     assert "dairyspec/__init__.py" in names and "dairyspec/operators/moment_cv.py" in names
+    assert "dairyspec/plans/sql/group_contrast.sql" in names and not any("__pycache__" in n for n in names)
 
 
 def test_partitioned_stage_keeps_types_order_and_prunes(spark):
