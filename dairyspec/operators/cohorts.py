@@ -126,7 +126,8 @@ def inner_folds(outer: DataFrame, k: int = 5, seed: int = 13, ranges: int | None
     """For each held-out outer fold, a shuffled k-fold split of the other folds' rows."""
     keys = list(keys)
     held = outer.select(*keys, "cv_repeat", F.col("outer_fold").alias("held_out")).distinct()
-    train = outer.join(held, on=[*keys, "cv_repeat"]).filter(F.col("outer_fold") != F.col("held_out"))
+    # k rows per group and repeat, a number set by the configuration.
+    train = outer.join(F.broadcast(held), on=[*keys, "cv_repeat"]).filter(F.col("outer_fold") != F.col("held_out"))
     pos = ranked(train, [*keys, "cv_repeat", "held_out"], seed, "inner", ranges)
     pos = group_sizes(pos, [*keys, "cv_repeat", "held_out"], "_n")
     return (pos.withColumn("inner_fold", fold_of("position", "_n", k)).drop("position", "_n", "outer_fold")

@@ -73,7 +73,12 @@ def exact_position(df: DataFrame, keys, order: list[Column | str], ranged: bool
 
 
 def group_sizes(df: DataFrame, keys, out: str = "group_size") -> DataFrame:
-    """Attach the row count of each key group (one aggregate joined back)."""
+    """Attach the row count of each key group (one aggregate joined back).
+
+    The keys name groups such as resamples and repeats, whose number is set by the
+    configuration; the size table is broadcast so a large group is never gathered by
+    the join.
+    """
     keys = _as_list(keys)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-    return df.join(sizes, on=keys, how="inner")
+    return df.join(F.broadcast(sizes), on=keys, how="inner")
