@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -78,13 +79,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The configured checkpoint folder.
+
+    Where none is set, a local session gets ``fallback`` or a new temporary folder.  On a
+    cluster the executors could not see such a folder, so there it is an error.
+    """
     found = checkpoint_dir(spark)
     if found:
         return found
-    spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_dir(spark) or fallback
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
+    spark.sparkContext.setCheckpointDir(fallback or tempfile.mkdtemp(prefix="run-"))
+    return checkpoint_dir(spark)
 
 
 def work_dir(spark: SparkSession, out_dir: str | None = None) -> str:
@@ -125,11 +133,9 @@ def materialize(df: DataFrame, name: str = "stage", partition_by: list[str] | No
 
     Used where a plan feeds several branches: the branches (and task retries after a
     lost executor) read the files instead of recomputing the plan.  Unlike an RDD
-    checkpoint, the plan runs once.  Without a checkpoint folder the plan is returned
-    unchanged.  ``partition_by`` lays the files out by those columns, so a later filter
-    on them reads only its own folders.
+    checkpoint, the plan runs once.  ``partition_by`` lays the files out by those columns,
+    so a later filter on them reads only its own folders.
     """
     spark = df.sparkSession
-    if not checkpoint_dir(spark):
-        return df
+    ensure_checkpoint_dir(spark)
     return write_and_reload(df, fresh_path(spark, f"stages/{name}"), partition_by)
