@@ -1,24 +1,24 @@
 """Find benchmark passages in documents with a positional inverted index.
 
 Benchmark texts are cut into phrases of consecutive words.  A phrase can only occur where its
-two rarest words stand at the right distance, so the index stores document postings of those
-words alone: document, position, and the few words around it.  Offset-adjusted posting lists
-are intersected, rarest word first, and the stored words around the posting then decide
-between an exact phrase and a match in its proximity.
+two rarest words stand at the right distance, so the index stores the postings of those words
+alone: word, document and position.  The offset-adjusted posting lists are intersected, and at
+the few places left the document's own words decide between an exact phrase and a match in its
+proximity.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dairyspec.llm.skew import in_blocks
-from dairyspec.llm.text import PLAIN_WORD_ANY_CASE, count_matches, plain_words
+from dairyspec.llm.text import MARKS, count_words, plain_words
 from dairyspec.session import materialize
 
-BROADCAST_TERMS = 500_000
+BROADCAST_ROWS = 500_000
 
 
 def benchmark_phrases(items: DataFrame, length: int = 10, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -34,13 +34,13 @@ def benchmark_phrases(items: DataFrame, length: int = 10, id_col: str = "item_id
         .select("item_id", F.array_join("terms", " ").alias("phrase"), "terms").distinct())
 
 
-def _postings(docs: DataFrame, terms: DataFrame, *columns: Column) -> DataFrame:
-    """Document positions of the given terms; the terms are broadcast in blocks of bounded size."""
-    words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
-    exploded = words.select("doc_id", "words", F.posexplode("words").alias("position", "term"))
-    parts = [exploded.join(F.broadcast(block), "term").select("term", *columns)
-             for block in in_blocks(terms, "term", BROADCAST_TERMS)]
-    return reduce(DataFrame.unionByName, parts)
+def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term``, ``doc_id`` and ``position`` wherever a document has one of the given terms.
+
+    The terms are broadcast in blocks of bounded size.
+    """
+    words = docs.select("doc_id", F.posexplode(plain_words(F.col("text"))).alias("position", "term"))
+    return reduce(DataFrame.unionByName, (words.join(F.broadcast(block), "term") for block in in_blocks(terms, "term", BROADCAST_ROWS)))
 
 
 def rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -70,31 +70,39 @@ def find_phrases(docs: DataFrame, phrases: DataFrame, slop: int = 2, id_col: str
     words within ``slop`` words of the phrase's place, in any order.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    phrases = phrases.select("phrase", "terms").distinct()
-    keyed = materialize(rarest_terms(docs, phrases), "phrase_terms")
-    reach = (keyed.agg(F.max(F.size("terms"))).first()[0] or 1) - 1 + slop
+    keyed = materialize(rarest_terms(docs, phrases.select("phrase", "terms").distinct())
+                        .withColumn("phrase_id", F.monotonically_increasing_id()), "phrase_terms")
     keys = keyed.select(F.explode(F.array("first_term", "second_term")).alias("term")).distinct()
-    left = F.greatest(F.col("position") - reach, F.lit(0))
-    index = materialize(_postings(
-        docs, keys, F.col("doc_id"), F.col("position"), left.alias("left"),
-        F.slice("words", left + 1, F.col("position") - left + reach + 1).alias("around")), "postings")
-
-    first = index.join(keyed, F.col("term") == F.col("first_term")) \
-        .withColumn("start", F.col("position") - F.col("first_offset"))
-    second = (
-        index.select("doc_id", "position", "term").join(keyed.select("phrase", "second_term", "second_offset"),
-                                                        F.col("term") == F.col("second_term"))
-        .select("doc_id", "phrase", F.explode(F.sequence(
-            F.col("position") - F.col("second_offset") - slop,
-            F.col("position") - F.col("second_offset") + slop)).alias("start")).distinct())
-    length = F.size("terms")
-    at = F.col("start") - F.col("left")
-    exact = (F.col("start") >= 0) & (F.slice("around", F.greatest(at, F.lit(0)) + 1, length) == F.col("terms"))
-    near_from = F.greatest(at - slop, F.lit(0))
-    near = F.size(F.array_except("terms", F.slice("around", near_from + 1, at - near_from + length + slop))) == 0
+    index = materialize(_postings(docs, keys), "postings")
+
+    def starts(which: str) -> DataFrame:
+        """A posting list moved by the term's offset to where the phrase would start."""
+        terms = keyed.select("phrase_id", F.col(f"{which}_term").alias("term"), F.col(f"{which}_offset").alias("offset"))
+        return index.join(terms, "term").select("doc_id", "phrase_id", (F.col("position") - F.col("offset")).alias("start"))
+
+    around = F.explode(F.sequence(F.col("start") - slop, F.col("start") + slop))
+    places = materialize(
+        starts("first").select("doc_id", "phrase_id", F.col("start").alias("place"), around.alias("start"))
+        .join(starts("second"), ["doc_id", "phrase_id", "start"])
+        .select("doc_id", "phrase_id", F.col("place").alias("start")).distinct(), "phrase_places")
+
+    # The words around each place are looked up one by one, so a long document costs no more.
+    wanted = materialize(
+        places.join(keyed.select("phrase_id", "terms"), "phrase_id").select(
+            "doc_id", "phrase_id", "start", F.explode(F.sequence(
+                F.greatest(F.col("start") - slop, F.lit(0)), F.greatest(F.col("start"), F.lit(0)) + F.size("terms") - 1 + slop))
+            .alias("position")), "places_to_check")
+    ids = materialize(wanted.select("doc_id").distinct(), "documents_to_check")
+    held = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", "left_semi")
+    words = held.select("doc_id", F.posexplode(plain_words(F.col("text"))).alias("position", "word"))
+    inside = F.filter("around", lambda at: (at["position"] >= F.col("start")) & (at["position"] < F.col("start") + F.size("terms")))
     return (
-        first.join(second, ["doc_id", "phrase", "start"])
-        .select("doc_id", "phrase", "start", length.alias("length"), exact.alias("exact"), near.alias("near"))
+        words.join(wanted, ["doc_id", "position"]).groupBy("doc_id", "phrase_id", "start")
+        .agg(F.array_sort(F.collect_set(F.struct("position", "word"))).alias("around"))
+        .join(keyed.select("phrase_id", "phrase", "terms"), "phrase_id")
+        .select("doc_id", "phrase", "start", F.size("terms").alias("length"),
+                (F.transform(inside, lambda at: at["word"]) == F.col("terms")).alias("exact"),
+                (F.size(F.array_except("terms", F.transform("around", lambda at: at["word"]))) == 0).alias("near"))
         .where("exact or near").drop("near"))
 
 
@@ -118,7 +126,7 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, slop: int
         .groupBy("doc_id").agg(F.countDistinct("phrase").alias("n_near"))
     none = F.lit(0).cast("long")
     return (
-        docs.select("doc_id", count_matches(F.col("text"), PLAIN_WORD_ANY_CASE).alias("n_words"))
+        docs.select("doc_id", count_words(F.col("text"), MARKS).alias("n_words"))
         .join(hits, "doc_id", "left").join(owners, "doc_id", "left").join(near, "doc_id", "left")
         .select("doc_id", "n_words", F.coalesce("n_hit", none).alias("n_hit"),
                 F.coalesce(F.size("item_ids").cast("long"), none).alias("n_items"),

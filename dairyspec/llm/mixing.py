@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dairyspec.llm.skew import join_groups
-from dairyspec.llm.text import SPACED_WORD, count_matches
+from dairyspec.llm.text import SPACES, count_words, words_between
 from dairyspec.session import materialize
 
 
@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     rows = materialize(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")).alias("source_key"),
-        count_matches(F.col(text_col), SPACED_WORD).alias("size")), "document_sizes")
+        count_words(F.col(text_col), SPACES).alias("size")), "document_sizes")
     total = rows.count()
     sources = rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     placed = join_groups(rows.drop("source"), source_targets(sources, weights, share, max_epochs).drop("source"),
@@ -98,6 +98,6 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share
     uses = taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))) \
         .select("doc_id", F.col("size").alias("full_size"), "epoch",
                 F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size")).alias("words"))
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)), F.lit(1), F.col("words").cast("int")), " ")
+    first_words = F.array_join(F.slice(words_between(F.col("text"), SPACES), F.lit(1), F.col("words").cast("int")), " ")
     return docs.join(uses, "doc_id").withColumn(
         "text", F.when(F.col("words") < F.col("full_size"), first_words).otherwise(F.col("text"))).select(*docs.columns, "epoch", "words")

@@ -12,9 +12,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-PLAIN_WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SPACES = r"[\x20\x09-\x0D]+"
+MARKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Every run of white space except a single blank, which needs no replacing.
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
@@ -23,9 +22,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def words_between(text: Column, gaps: str) -> Column:
+    """The non-empty pieces between matches of ``gaps``, in order; a null text has none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), gaps), "")
+
+
 def plain_words(text: Column) -> Column:
-    """Lower-cased words of letters and digits, in order; a null text has none."""
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(PLAIN_WORD), F.lit(0))
+    """Lower-cased words of letters and digits, in order."""
+    return words_between(ascii_lower(text), MARKS)
 
 
 def collapse_spaces(text: Column) -> Column:
@@ -33,5 +37,5 @@ def collapse_spaces(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), UNEVEN_SPACE, " ")
 
 
-def count_matches(text: Column, pattern: str) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(pattern)).cast("long")
+def count_words(text: Column, gaps: str) -> Column:
+    return F.size(words_between(text, gaps)).cast("long")
