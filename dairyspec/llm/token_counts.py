@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from dairyspec.session import ship_package
 
 BLANKS = frozenset(" \t\n\r")
-MEMO_WORDS = 500_000
+MEMO_WORDS = 2_000_000
 
 Token = tuple[int, int, int]  # start, end and id
 
@@ -73,6 +74,12 @@ class Encoder:
         return [(a + at, b + at, i) for (a, b), i in zip(found.offsets, found.ids, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def encoder_for(name: str, content: bytes, whole_words: bool) -> Encoder:
+    """The encoder of this Python worker, which later tasks reuse with all it has seen."""
+    return Encoder(name, content, whole_words)
+
+
 def _boundary(text: str, left: list[Token], right: list[Token], start: int, end: int) -> int | None:
     """Last place in the overlap where both chunks end the same token and a blank follows."""
     ours = {token for token in left if token[0] > start}
@@ -100,7 +107,7 @@ def count_long(encoder: Encoder, text: str, chunk: int, overlap: int) -> int:
     return total + sum(a >= cut for a, _, _ in left)
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, chunk: int = 16_384, overlap: int = 256,
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, chunk: int = 32_768, overlap: int = 256,
                  whole_words: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit``.
 
@@ -117,7 +124,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, chunk:
     rows = docs.select(F.col(id_col).alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*model.value, whole_words)
+        encoder = encoder_for(*model.value, whole_words)
         for batch in batches:
             texts = batch["text"].to_pylist()
             short = iter(encoder.counts([text for text in texts if len(text) <= chunk]))
