@@ -23,10 +23,11 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 1500, characte
     """
     known = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # One row per language, and the network itself has a column for each; so this fits a broadcast.
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - characters, F.lit(0)) + 1) + 1
-    sample = known.join(sizes, "lang").where(draw * F.col("n") < rows_per_language) \
+    sample = known.join(F.broadcast(sizes), "lang").where(draw * F.col("n") < rows_per_language) \
         .select("doc_id", "lang", F.substring("text", start.cast("int"), F.lit(characters)).alias("text"))
     rows = sorted(sample.collect(), key=lambda row: (str(row.doc_id), row.lang, row.text))
     return train([row.text for row in rows], [row.lang for row in rows]) if rows else None
