@@ -103,8 +103,8 @@ def savgol_expr(x: Column, length: int, window: int = 7, order: int = 2, deriv:
 
     Interior points use the centred weights in one indexed ``transform``; the first and
     last ``window // 2`` points are fixed weighted sums of the first or last window (the
-    slope of the polynomial fitted there).  A NULL in the window of a point makes that
-    output NULL.
+    slope of the polynomial fitted there).  A NULL that has a weight makes that output
+    NULL; the centre of an interior point has none.
     """
     if length < window:
         raise ValueError(f"Savitzky-Golay needs at least {window} points, got {length}")
@@ -117,7 +117,7 @@ def savgol_expr(x: Column, length: int, window: int = 7, order: int = 2, deriv:
     middle = F.transform(
         F.sequence(F.lit(half), F.lit(length - 1 - half)),
         lambda i: reduce(lambda a, b: a + b,
-                         [F.get(x, i + (k - half)) * F.lit(float(w)) for k, w in enumerate(interior)]))
+                         [F.get(x, i + (k - half)) * F.lit(float(w)) for k, w in enumerate(interior) if abs(w) > 1e-12]))
     if length == window:
         return F.array(*head, *tail)
     return F.concat(F.array(*head), middle, F.array(*tail))

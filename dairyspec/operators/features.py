@@ -36,16 +36,6 @@ def band_select(df: DataFrame, layout: SpectralLayout, presets=("original", "rmR
     return out
 
 
-def band_array(layout: SpectralLayout, preset: str):
-    """Array of the kept channels of a preset, taken straight from the wide columns."""
-    return layout.band(preset).array()
-
-
-def slice_positions(spectrum: str, positions: list[int]):
-    """Elements of a packed spectrum at fixed 0-based positions."""
-    return F.array(*[F.get(F.col(spectrum), F.lit(p)) for p in positions])
-
-
 def savgol(x, length: int, window: int = 7, order: int = 2, deriv: int = 1):
     return savgol_expr(x, length, window, order, deriv)
 
@@ -152,10 +142,6 @@ def feature_blocks(feature_type: str) -> tuple[list[str], str | None]:
     return [t for t, _ in COVARIATE_TOKENS if t in covs], spec
 
 
-def parity_levels_present(levels) -> list[str]:
-    return [lv for lv in PARITY_LEVELS if lv in set(levels)]
-
-
 def block_band(block: str) -> str:
     """Band preset a spectral block is cut from."""
     return "rmR4" if block == "spc_rmR4" else "original"

@@ -69,12 +69,13 @@ def pair_on_wavenumber(importance: DataFrame, contrast: DataFrame) -> DataFrame:
 
 def importance_overlay(importance: DataFrame, mean_abs: DataFrame) -> DataFrame:
     """Mean absorbance rescaled by max importance / max mean absorbance of each model."""
-    imp = importance.select("model", "wavenumber", F.round("wavenumber", 2).alias("_w"), "importance")
+    imp = importance.select("model", "wavenumber", F.round("wavenumber", 2).alias("_w"), "importance",
+                            F.max("importance").over(Window.partitionBy("model")).alias("_most"))
     spec = mean_abs.select(F.round("wavenumber", 2).alias("_w"), "mean_abs")
     joined = imp.join(spec, on="_w").drop("_w")
     w = Window.partitionBy("model")
     return joined.select("model", "wavenumber", "importance", "mean_abs",
-                         (F.col("mean_abs") * F.max("importance").over(w) / F.max("mean_abs").over(w)).alias("scaled"))
+                         (F.col("mean_abs") * F.col("_most") / F.max("mean_abs").over(w)).alias("scaled"))
 
 
 def _fit_aggs(y: str, x: str):
@@ -89,13 +90,13 @@ def importance_regression(pairs: DataFrame, min_pairs: int = 3) -> DataFrame:
     n = F.col("n").cast("double")
     sse = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
     s2 = sse / (n - 2)
-    se_slope = F.sqrt(s2 / F.col("sxx"))
-    se_int = F.sqrt(s2 * (F.lit(1.0) / n + F.col("mx") * F.col("mx") / F.col("sxx")))
+    se_slope = F.sqrt(F.try_divide(s2, F.col("sxx")))
+    se_int = F.sqrt(s2 * (F.lit(1.0) / n + F.try_divide(F.col("mx") * F.col("mx"), F.col("sxx"))))
     out = agg.select("model", F.col("n").cast("long").alias("n"), "intercept", "slope",
                      se_int.alias("se_intercept"), se_slope.alias("se_slope"), "r2", "sxx", "syy", "sxy",
                      (n - 2).alias("dof"))
-    out = (out.withColumn("t_intercept", F.col("intercept") / F.col("se_intercept"))
-              .withColumn("t_slope", F.col("slope") / F.col("se_slope")))
+    out = (out.withColumn("t_intercept", F.try_divide("intercept", "se_intercept"))
+              .withColumn("t_slope", F.try_divide("slope", "se_slope")))
     out = (out.withColumn("p_intercept", t_two_sided_udf("t_intercept", "dof"))
               .withColumn("p_slope", t_two_sided_udf("t_slope", "dof")))
     adj = F.lit(1.0) - (F.lit(1.0) - F.col("r2")) * (F.col("n") - 1) / (F.col("n") - 2)
@@ -116,6 +117,6 @@ def reverse_fit_band(pairs: DataFrame, level: float = 0.95) -> DataFrame:
                      t_quantile_udf(F.lit(0.5 + level / 2), n - 2).alias("tq"))
     j = pairs.join(agg, on="model")
     fit = F.col("intercept") + F.col("slope") * F.col("y")
-    half = F.col("tq") * F.col("s") * F.sqrt(F.lit(1.0) / F.col("n") + (F.col("y") - F.col("mx")) ** 2 / F.col("sxx"))
+    half = F.col("tq") * F.col("s") * F.sqrt(F.lit(1.0) / F.col("n") + F.try_divide((F.col("y") - F.col("mx")) ** 2, F.col("sxx")))
     return j.select("model", "wavenumber", F.col("y").alias("contrast"), F.col("x").alias("importance"),
                     fit.alias("fitted"), (fit - half).alias("low"), (fit + half).alias("high"))

@@ -49,12 +49,14 @@ def confusion_metrics(df: DataFrame, keys, label: str = "label", prediction: str
 def roc_auc(df: DataFrame, keys, score: str = "score", label: str = "label", ranges: int | None = None) -> DataFrame:
     """Exact area under the ROC curve per key group; ties count one half.
 
-    Counts positives and negatives per distinct score, then a running count of
+    Rows without a score do not count, but a group that has only such rows stays, with a NULL
+    area.  Counts positives and negatives per distinct score, then a running count of
     negatives below each score gives U = Σ pos(v)·(neg below v + neg(v)/2).
     """
     keys = _list(keys)
-    counts = (df.filter(F.col(score).isNotNull()).groupBy(*keys, score)
-              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
+    counts = (df.groupBy(*keys, score)
+              .agg(F.count_if((F.col(label) == 1) & F.col(score).isNotNull()).alias("pos"),
+                   F.count_if((F.col(label) == 0) & F.col(score).isNotNull()).alias("neg")))
     cum = running_totals(counts, keys, score, ["neg"], ranges)
     agg = cum.groupBy(*keys).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),

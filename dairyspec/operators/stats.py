@@ -20,15 +20,23 @@ def _list(x) -> list[str]:
     return [x] if isinstance(x, str) else list(x)
 
 
+LARGE_GROUP = 100_000
+
+
 def with_value_ranges(df: DataFrame, part, order: str, ranges: int) -> DataFrame:
-    """Add ``_range`` from approximate quantiles of ``order`` within each ``part`` group."""
+    """Add ``_range`` from approximate quantiles of ``order`` within each large ``part`` group.
+
+    Groups of up to ``LARGE_GROUP`` rows fit one task and stay whole, so the broadcast cut
+    points do not grow with the number of small groups.
+    """
     part = _list(part)
     if ranges <= 1:
         return df.withColumn(RANGE, F.lit(0))
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.groupBy(*part).agg(F.percentile_approx(order, probs, 10000).alias("_cuts"))
-    return (df.join(F.broadcast(cuts), on=part)
-            .withColumn(RANGE, F.size(F.filter("_cuts", lambda c: c < F.col(order))))
+    cuts = df.groupBy(*part).agg(F.percentile_approx(order, probs, 10000).alias("_cuts"), F.count(F.lit(1)).alias("_n")) \
+        .filter(F.col("_n") > LARGE_GROUP).drop("_n")
+    return (df.join(F.broadcast(cuts), on=part, how="left")
+            .withColumn(RANGE, F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(order))), F.lit(0)))
             .drop("_cuts"))
 
 
@@ -186,13 +194,14 @@ def bh_adjust(df: DataFrame, family, p: str = "p", out: str = "p_adj") -> DataFr
     return adj.drop("_m", "_i").unionByName(undefined)
 
 
-def p_value_cells(tests: DataFrame, family, levels: list[str], fmt: str = "%.4f/%.4f") -> DataFrame:
-    """Lower-triangle cells 'raw/adjusted' for every level pair; 'NA/NA' without a test."""
+def p_value_cells(tests: DataFrame, family, levels: list[str], members: list[str], fmt: str = "%.4f/%.4f") -> DataFrame:
+    """Lower-triangle cells 'raw/adjusted' for every pair of levels of each member of ``family``;
+    'NA/NA' without a test."""
     family = _list(family)
     spark = tests.sparkSession
     grid = spark.createDataFrame([(levels[b], levels[a], a, b) for a in range(len(levels)) for b in range(a + 1, len(levels))],
                                  "row_group string, col_group string, ia int, ib int")
-    fams = tests.select(*family).distinct()
+    fams = spark.createDataFrame([(member,) for member in members], tests.select(*family).schema)
     cells = fams.crossJoin(F.broadcast(grid))
     t = tests.select(*family, F.col("group_a").alias("col_group"), F.col("group_b").alias("row_group"), "p", "p_adj")
     joined = cells.join(t, on=[*family, "row_group", "col_group"], how="left")

@@ -51,13 +51,12 @@ def result_files(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         files["permu.csv"] = null.select("model", _prefixed(), F.col("feature_type").alias("feature"), "permutation",
                                          *[f"null_{m}" for m in M.METRICS])
         obs = metrics.filter(F.col("phase") == "outer")
-        keys = ["run_id", "time_group", "feature_type"]
+        keys = ["run_id", "model", "time_group", "feature_type"]
         last = obs.groupBy(*keys).agg(F.max("repeat").alias("repeat"))
-        obs_long = M.metrics_long(obs.join(last, [*keys, "repeat"]), [*keys, "model"]).withColumnRenamed("value", "observed")
+        obs_long = M.metrics_long(obs.join(last, [*keys, "repeat"]), keys).withColumnRenamed("value", "observed")
         null_long = M.metrics_long(null.select(*keys, *[F.col(f"null_{m}").alias(m) for m in M.METRICS]), keys)
         p = M.permutation_p_values(obs_long, null_long, keys)
-        models = obs.select(*keys, "model").distinct()
-        wide = p.groupBy(*keys).pivot("metric", M.METRICS).agg(F.first("p")).join(models, keys)
+        wide = p.groupBy(*keys).pivot("metric", M.METRICS).agg(F.first("p"))
         files["p_values.csv"] = wide.select("model", *M.METRICS, _prefixed(), F.col("feature_type").alias("feature"))
     if "skipped" in tables:
         files["skipped.csv"] = tables["skipped"]

@@ -48,7 +48,7 @@ def covariate_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
         base = fresh_path(spark, "covariate_report", out_dir)
         tests.write.parquet(base + "/tests")
         written = spark.read.parquet(base + "/tests")
-        S.p_value_cells(written, "variable", REPORT_GROUPS).write.parquet(base + "/p_value_matrix")
+        S.p_value_cells(written, "variable", REPORT_GROUPS, ["milkweightlbs", "log2_cells"]).write.parquet(base + "/p_value_matrix")
         S.box_statistics(long, ["variable", "report_group"]).write.parquet(base + "/box_statistics")
         S.density_profile(long, ["variable", "report_group"]).write.parquet(base + "/density_profile")
         return written
@@ -68,7 +68,7 @@ def density_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def p_value_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """'raw/adjusted' p-value cells of the covariate tests, lower triangle."""
     tests = covariate_tests(spark, data_dir)
-    return S.p_value_cells(tests, "variable", REPORT_GROUPS)
+    return S.p_value_cells(tests, "variable", REPORT_GROUPS, ["milkweightlbs", "log2_cells"])
 
 
 def _spectral_long(spark, data_dir, preset: str | None = None):

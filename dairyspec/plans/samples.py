@@ -47,12 +47,6 @@ def load_sample_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_and_reload(packed, base + "/samples")
 
 
-def sample_axis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(pos, wavenumber) of every spectral column of the sample table."""
-    _, layout = samples(spark, data_dir)
-    return layout.axis(spark)
-
-
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and missing count for every column of the sample table."""
     df, _ = samples(spark, data_dir)

@@ -7,7 +7,10 @@ WITH u AS (
 ), i AS (
   SELECT model, wavenumber, round(wavenumber, 2) AS w2, avg(importance) AS importance
   FROM run_importance WHERE time_group IN ('3', '2', '1', '0') GROUP BY model, wavenumber
-), j AS (SELECT i.model, i.wavenumber, i.importance, s.mean_abs FROM i JOIN s USING (w2))
+), j AS (
+  SELECT i.model, i.wavenumber, i.importance, i.most, s.mean_abs
+  FROM (SELECT *, max(importance) OVER (PARTITION BY model) AS most FROM i) i JOIN s USING (w2)
+)
 SELECT model, wavenumber, importance, mean_abs,
-       mean_abs * max(importance) OVER (PARTITION BY model) / max(mean_abs) OVER (PARTITION BY model) AS scaled
+       mean_abs * most / max(mean_abs) OVER (PARTITION BY model) AS scaled
 FROM j

@@ -15,5 +15,5 @@ SELECT sample_id, list_transform(range(1, len(x) + 1), lambda i: CASE
   WHEN i = len(x) - 2 THEN ((1) * x[len(x) - 6 + 0] + (-6) * x[len(x) - 6 + 1] + (-9) * x[len(x) - 6 + 2] + (-8) * x[len(x) - 6 + 3] + (-3) * x[len(x) - 6 + 4] + (6) * x[len(x) - 6 + 5] + (19) * x[len(x) - 6 + 6]) / 84.0
   WHEN i = len(x) - 1 THEN ((11) * x[len(x) - 6 + 0] + (-6) * x[len(x) - 6 + 1] + (-15) * x[len(x) - 6 + 2] + (-16) * x[len(x) - 6 + 3] + (-9) * x[len(x) - 6 + 4] + (6) * x[len(x) - 6 + 5] + (29) * x[len(x) - 6 + 6]) / 84.0
   WHEN i = len(x) - 0 THEN ((21) * x[len(x) - 6 + 0] + (-6) * x[len(x) - 6 + 1] + (-21) * x[len(x) - 6 + 2] + (-24) * x[len(x) - 6 + 3] + (-15) * x[len(x) - 6 + 4] + (6) * x[len(x) - 6 + 5] + (39) * x[len(x) - 6 + 6]) / 84.0
-  ELSE ((-3) * x[i + -3] + (-2) * x[i + -2] + (-1) * x[i + -1] + (0) * x[i + 0] + (1) * x[i + 1] + (2) * x[i + 2] + (3) * x[i + 3]) / 28.0 END) AS derivative
+  ELSE ((-3) * x[i + -3] + (-2) * x[i + -2] + (-1) * x[i + -1] + (1) * x[i + 1] + (2) * x[i + 2] + (3) * x[i + 3]) / 28.0 END) AS derivative
 FROM b

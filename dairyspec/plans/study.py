@@ -309,13 +309,13 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str
         null = null_metrics(perm_rec, cfg)
         out["run_null_metrics"] = null
         obs = tables["run_metrics"].filter(F.col("phase") == "outer")
-        last = obs.groupBy("run_id", "time_group", "feature_type").agg(F.max("repeat").alias("repeat"))
-        obs_long = M.metrics_long(obs.join(last, ["run_id", "time_group", "feature_type", "repeat"]),
-                                  ["run_id", "time_group", "feature_type"]).withColumnRenamed("value", "observed")
-        null_long = M.metrics_long(null.select("run_id", "time_group", "feature_type",
+        last = obs.groupBy("run_id", "model", "time_group", "feature_type").agg(F.max("repeat").alias("repeat"))
+        obs_long = M.metrics_long(obs.join(last, ["run_id", "model", "time_group", "feature_type", "repeat"]),
+                                  ["run_id", "model", "time_group", "feature_type"]).withColumnRenamed("value", "observed")
+        null_long = M.metrics_long(null.select("run_id", "model", "time_group", "feature_type",
                                                *[F.col(f"null_{m}").alias(m) for m in M.METRICS]),
-                                   ["run_id", "time_group", "feature_type"])
-        out["p_values"] = M.permutation_p_values(obs_long, null_long, ["run_id", "time_group", "feature_type"])
+                                   ["run_id", "model", "time_group", "feature_type"])
+        out["p_values"] = M.permutation_p_values(obs_long, null_long, ["run_id", "model", "time_group", "feature_type"])
     return out
 
 

@@ -87,12 +87,6 @@ def read_wide_csv(spark: SparkSession, path: str, label_column: str = "sample_id
     return raw.select(*renamed)
 
 
-def covariate_columns(df: DataFrame, prefix: str = "wn_") -> list[str]:
-    """The non-spectral columns, in table order."""
-    spectral = set(SpectralLayout.of(df, prefix).columns)
-    return [c for c in df.columns if c not in spectral]
-
-
 def pack_spectrum(df: DataFrame, layout: SpectralLayout | None = None,
                   out: str = "spectrum") -> tuple[DataFrame, SpectralLayout]:
     """Replace the spectral columns by one ascending ``spectrum`` array.
