@@ -179,6 +179,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _attempt(spark: SparkSession, chunk: str) -> str:
+    """The chunk's finished folder, or a new one.
+
+    A job that died while writing leaves a folder without ``_SUCCESS``.  It stays as it is, and
+    the next attempt gets a folder of its own.
+    """
+    number = 1
+    while _exists(spark, f"{chunk}/attempt-{number}") and not _exists(spark, f"{chunk}/attempt-{number}/_SUCCESS"):
+        number += 1
+    return f"{chunk}/attempt-{number}"
+
+
 def _chunk_name(values) -> str:
     return "__".join(str(v).replace("/", "_").replace(">", "gt").replace("+", "p") for v in values)
 
@@ -209,7 +221,7 @@ def run_records(spark: SparkSession, inputs, cfg: StudyConfig, folder: str, unit
     done_now = 0
     paths = []
     for values in chunks:
-        path = f"{folder}/{_chunk_name(values)}"
+        path = _attempt(spark, f"{folder}/{_chunk_name(values)}")
         paths.append(path)
         if _exists(spark, path + "/_SUCCESS"):
             continue

@@ -141,6 +141,12 @@ def test_study_restart_equals_uninterrupted(spark, data_root, scratch):
     part = os.path.join(scratch, "part")
     with pytest.raises(ST.StudyStopped):
         ST.run_study(spark, f"{data_root}/sf0.1", cfg, folder=part, max_chunks=3)
+    # Made up for the test: the job died while writing its fourth chunk.
+    attempts = {base: {os.path.relpath(d, base) for d, _, _ in os.walk(base) if d.endswith("attempt-1")}
+                for base in (part, os.path.join(scratch, "full"))}
+    assert len(attempts[part]) == 3
+    open_chunk = min(attempts[os.path.join(scratch, "full")] - attempts[part])
+    os.makedirs(os.path.join(part, open_chunk, "_temporary"))
     resumed = ST.run_study(spark, f"{data_root}/sf0.1", cfg, folder=part)
     for name in ("run_metrics", "run_holdout_scores", "run_best_params"):
         a = sorted(map(tuple, full[name].collect()))
