@@ -176,6 +176,22 @@ def performance_table(metrics: DataFrame, keys=None) -> DataFrame:
     return ci.groupBy(*keys).agg(*cols)
 
 
+def place_studies(performance: DataFrame) -> DataFrame:
+    """Each study's outer AUC, its place among studies of the same bucket and feature set, and how far it
+    is behind the best of them.
+
+    Means that agree to nine decimals share a place.  A study without a mean has no place and
+    takes none from others, but counts in ``studies``.
+    """
+    peers = Window.partitionBy("time_group", "feature_type")
+    mean = F.round("outer_auc_mean", 9)
+    return performance.select(
+        "run_id", "model", "time_group", "feature_type", "outer_auc_mean", "outer_auc_ci_low", "outer_auc_ci_up",
+        F.count("*").over(peers).alias("studies"),
+        F.when(mean.isNotNull(), F.rank().over(peers.orderBy(mean.desc_nulls_last()))).cast("long").alias("place"),
+        (F.max(mean).over(peers) - mean).alias("behind"))
+
+
 def best_parameter_summary(best: DataFrame, keys=None, value: str = "best_value") -> DataFrame:
     """n, mean, sd, min, max and median of the chosen value, rounded half-even to 2 places.
 

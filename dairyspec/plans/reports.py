@@ -12,7 +12,7 @@ from ..operators import features as X
 from ..operators import importance as I
 from ..operators import metrics as M
 from ..operators import stats as S
-from ..session import fresh_path
+from ..session import fresh_path, write_and_reload
 from ..sources.results import read_result
 from .samples import samples
 
@@ -200,3 +200,12 @@ def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ci.select("model", "feature_type", "time_group", level_order("time_group", CASE_BUCKETS).alias("bucket_order"),
                      "metric", "n", "mean", "ci_low", "ci_up")
 
+
+def compare_studies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where each study stands against the others for the same lead time and feature set.
+
+    Also publishes the performance tables of all studies, stacked.
+    """
+    metrics = read_result(spark, data_dir, "run_metrics").distinct()
+    stacked = write_and_reload(M.performance_table(metrics), fresh_path(spark, "stacked_studies", out_dir))
+    return M.place_studies(stacked)
