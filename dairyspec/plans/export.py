@@ -25,31 +25,32 @@ def result_files(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
     ``tables`` holds run_metrics, run_inner_metrics, run_best_params, run_importance and,
     when present, run_null_metrics and skipped.  Lead-time labels get a 't_' prefix in
-    the performance, importance, permutation and p-value files only.
+    the performance, importance, permutation and p-value files only.  The last column,
+    ``run_id``, tells apart the runs of one model.
     """
     files: dict[str, DataFrame] = {}
     metrics = tables["run_metrics"].distinct()
     perf = M.performance_table(metrics, ["run_id", "model", "time_group", "feature_type"])
     files["pre.csv"] = perf.select("model", _prefixed(), F.col("feature_type").alias("feature"),
-                                   *[c for c in perf.columns if c not in ("run_id", "model", "time_group", "feature_type")])
+                                   *[c for c in perf.columns if c not in ("run_id", "model", "time_group", "feature_type")], "run_id")
     imp = tables["run_importance"]
     files["imp.csv"] = imp.select("model", _prefixed(), F.col("feature_type").alias("feature"), "repeat", "cv_repeat",
                                   "outer_fold", "wavenumber",
-                                  F.col("importance"))
+                                  F.col("importance"), "run_id")
     best = tables["run_best_params"]
     files["best.csv"] = best.select("model", "param", "time_group", "feature_type", "repeat", "cv_repeat",
-                                    F.col("outer_fold").alias("fold"), F.col("best_value"), "best_val_auc")
+                                    F.col("outer_fold").alias("fold"), F.col("best_value"), "best_val_auc", "run_id")
     summ = M.best_parameter_summary(best)
     files["best_summary.csv"] = summ.select("model", "param", "time_group", "feature_type", "mean",
-                                            F.col("sd").alias("std"), "min", "max", "median")
+                                            F.col("sd").alias("std"), "min", "max", "median", "run_id")
     inner = tables["run_inner_metrics"]
     files["detailed_cv_metrics.csv"] = inner.select(
         "model", "param", "repeat", "cv_repeat", "outer_fold", "inner_fold", "param_value", *M.INNER_METRICS,
-        "time_group", "feature_type")
+        "time_group", "feature_type", "run_id")
     if "run_null_metrics" in tables:
         null = tables["run_null_metrics"]
         files["permu.csv"] = null.select("model", _prefixed(), F.col("feature_type").alias("feature"), "permutation",
-                                         *[f"null_{m}" for m in M.METRICS])
+                                         *[f"null_{m}" for m in M.METRICS], "run_id")
         obs = metrics.filter(F.col("phase") == "outer")
         keys = ["run_id", "model", "time_group", "feature_type"]
         last = obs.groupBy(*keys).agg(F.max("repeat").alias("repeat"))
@@ -57,7 +58,7 @@ def result_files(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         null_long = M.metrics_long(null.select(*keys, *[F.col(f"null_{m}").alias(m) for m in M.METRICS]), keys)
         p = M.permutation_p_values(obs_long, null_long, keys)
         wide = p.groupBy(*keys).pivot("metric", M.METRICS).agg(F.first("p"))
-        files["p_values.csv"] = wide.select("model", *M.METRICS, _prefixed(), F.col("feature_type").alias("feature"))
+        files["p_values.csv"] = wide.select("model", *M.METRICS, _prefixed(), F.col("feature_type").alias("feature"), "run_id")
     if "skipped" in tables:
         files["skipped.csv"] = tables["skipped"]
     return files

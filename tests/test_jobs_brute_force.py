@@ -95,6 +95,7 @@ def test_written_result_files_round_trip(spark, data_root, scratch):
     assert pre
     header = spark.read.option("header", True).csv(pre[0])
     assert header.columns[:2] == ["time_group", "feature"]
+    assert header.groupBy("run_id", "time_group", "feature").count().filter("count > 1").count() == 0
     assert header.filter(~F.col("time_group").startswith("t_")).count() == 0
 
 
