@@ -71,8 +71,7 @@ def test_automaton_is_a_smoothed_backoff_model():
     for length in seen:
         for code, times in zip(codes.tolist(), n.tolist(), strict=True):
             seen[length][code & ((1 << 8 * (length + 1)) - 1)] += times
-    arcs = [(length, arc, times) for length, found in seen.items() for arc, times in found.items()]
-    model = Automaton(*(np.array(column, dtype=np.int64) for column in zip(*arcs, strict=True)))
+    model = Automaton(codes, n, *merged_counts([codes & 65535], [n]))
 
     def chance(context, byte):
         shorter = chance(context[1:], byte) if context else 1 / 256
@@ -87,7 +86,22 @@ def test_automaton_is_a_smoothed_backoff_model():
         padded = bytes([END]) * (ORDER - 1) + text
         expected.append(sum(math.log10(chance(padded[i:i + ORDER - 1], byte)) for i, byte in enumerate(text)))
     assert model.score(tests) == pytest.approx(expected, rel=1e-5)
-    assert (10.0 ** model.weight.reshape(-1, 256).astype(float)).sum(axis=1) == pytest.approx(1, rel=1e-5)
+    contexts = np.unique(codes >> 8)
+    after = model.weights(((contexts[:, None] << 8) | np.arange(256)).ravel()).reshape(-1, 256)
+    assert (10.0 ** after).sum(axis=1) == pytest.approx(1, rel=1e-5)
+
+
+def test_rare_contexts_count_in_a_large_corpus(documents):
+    """Contexts seen a few times stay states when common text outweighs them a million to one."""
+    training = [(i, "filler " * 20_000) for i in range(10)] + [(20 + i, "quick zebra") for i in range(3)]
+    rows = [(1, "quick zebra"), (2, "zebra quilt"), (None, "quick zebra"), (None, "filler zebra"), (2, "filler")]
+    codes, n = merged_counts(*map(list, zip(*count_grams(normalized(text) for _, text in training), strict=True)))
+    expected = Automaton(codes, n, *merged_counts([codes & 65535], [n])).score([normalized(text) for _, text in rows])
+    known = [3, 2, 3, 3, 2]
+    for at_once in (10**6, 8):
+        found = score_documents(documents(rows), documents(training), grams_at_once=at_once).collect()
+        assert sorted((r.n_known, round(r.score, 6)) for r in found) == sorted(zip(known, expected.round(6).tolist(), strict=True))
+    assert expected[0] > -6
 
 
 def _targets(sizes, share=1.5):
