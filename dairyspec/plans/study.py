@@ -32,6 +32,7 @@ from .samples import cleaned
 from .samples import samples as wide_samples
 
 COVARIATES = ["milkweightlbs", "cells", "dim", "totalfa", "lactose", "protein", "parity"]
+PERMUTATIONS = 1000  # label shuffles behind a p-value
 KEYS = ["run_id", "model", "time_group", "feature_type", "repeat"]
 
 
@@ -347,7 +348,7 @@ def light_config(model: str, **kw) -> StudyConfig:
 
 
 def _study_job(spark, data_dir, model, cfg=None, out_dir=None) -> DataFrame:
-    cfg = cfg or light_config(model)
+    cfg = cfg or StudyConfig(models=(model,))
     return run_study(spark, data_dir, cfg, out_dir)["performance"]
 
 
@@ -369,7 +370,6 @@ def random_forest_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | N
 
 def lstm_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
     """Whole sequence-network study with Shapley importance and unit tuning."""
-    cfg = cfg or light_config("lstm", feature_sets=("spc", "my+scc+dim+parity", "my+scc+dim+parity+totalfa+lactose+protein+spc"))
     return _study_job(spark, data_dir, "lstm", cfg, out_dir)
 
 
@@ -381,52 +381,51 @@ def per_case_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | None =
     grow with the table.  Resamples above ``max_group_rows`` are cross-validated by
     the distributed moment route; smaller ones run whole in one task.
     """
-    cfg = cfg or light_config("ridge", models=("ridge", "pls"), matching="per_case",
-                              feature_sets=("spc", "my+scc+dim+parity", "my+scc+dim+parity+totalfa+lactose+protein+spc"))
+    cfg = cfg or StudyConfig(models=("ridge", "pls"), matching="per_case")
     return _study_job(spark, data_dir, "ridge", cfg, out_dir)
 
 
 def permutation_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None,
                       out_dir: str | None = None) -> DataFrame:
     """Ridge study with a label-permutation null per cohort and feature set; returns p-values."""
-    cfg = cfg or light_config("ridge", permutations=20, feature_sets=("spc", "my+scc+dim+parity"))
+    cfg = cfg or StudyConfig(permutations=PERMUTATIONS)
     return run_study(spark, data_dir, cfg, out_dir)["p_values"]
 
 
 def permutation_null(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None,
                      out_dir: str | None = None) -> DataFrame:
     """Four null metrics per label shuffle of one balanced cohort draw."""
-    cfg = cfg or light_config("ridge", permutations=20, feature_sets=("spc",))
+    cfg = cfg or StudyConfig(permutations=PERMUTATIONS)
     return run_study(spark, data_dir, cfg, out_dir)["run_null_metrics"]
 
 
 def nested_cv(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
-    """Held-out scores of every outer fit of every resample (ridge, default band)."""
-    cfg = cfg or light_config("ridge", feature_sets=("spc",))
+    """Held-out scores of every outer fit of every resample (ridge, every feature set)."""
+    cfg = cfg or StudyConfig()
     return run_study(spark, data_dir, cfg, out_dir)["run_holdout_scores"]
 
 
 def random_forest_fit(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
     """Forest per cohort and candidate tree count, with out-of-fold (held-out) predictions."""
-    cfg = cfg or light_config("rf", feature_sets=("spc",))
+    cfg = cfg or StudyConfig(models=("rf",))
     return run_study(spark, data_dir, cfg, out_dir)["run_holdout_scores"]
 
 
 def impurity_importance(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
     """Mean impurity decrease per wavenumber of each refitted forest (sums to one per fit)."""
-    cfg = cfg or light_config("rf", feature_sets=("spc",))
+    cfg = cfg or StudyConfig(models=("rf",), feature_sets=CVConfig().importance_feature_types)
     return run_study(spark, data_dir, cfg, out_dir)["run_importance"]
 
 
 def lstm_classifier(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
     """Two-input recurrent network per outer fold, scoring the held-out samples."""
-    cfg = cfg or light_config("lstm", feature_sets=("my+scc+dim+parity+totalfa+lactose+protein+spc",))
+    cfg = cfg or StudyConfig(models=("lstm",))
     return run_study(spark, data_dir, cfg, out_dir)["run_holdout_scores"]
 
 
 def shapley_importance(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
     """Mean |kernel SHAP| per channel of each refitted sequence network over its training rows."""
-    cfg = cfg or light_config("lstm", feature_sets=("spc",))
+    cfg = cfg or StudyConfig(models=("lstm",), feature_sets=CVConfig().importance_feature_types)
     return run_study(spark, data_dir, cfg, out_dir)["run_importance"]
 
 
@@ -436,7 +435,7 @@ def study_restart(spark: SparkSession, data_dir: str, cfg: StudyConfig | None =
 
     The resumed run reads the committed chunks instead of recomputing them.
     """
-    cfg = cfg or light_config("ridge", feature_sets=("spc", "my+scc"))
+    cfg = cfg or StudyConfig()
     folder = fresh_path(spark, "study", out_dir)
     try:
         run_study(spark, data_dir, cfg, folder=folder, max_chunks=stop_after)
