@@ -9,9 +9,11 @@ more than that stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dairyspec.llm import decontaminate, exact_dedup, language, mixing, simhash
 from dairyspec.llm.skew import without
+from dairyspec.llm.text import collapse_spaces
 from dairyspec.session import materialize
 
 
@@ -22,9 +24,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of all documents with equal text."""
-    found = exact_dedup.find_exact_duplicates(docs)
-    return without(docs, materialize(found.where("not kept").select("doc_id"), "exact_duplicates"), "doc_id")
+    """Keep the first of all documents with equal text, also where ids are null or repeated."""
+    found = materialize(exact_dedup.find_exact_duplicates(docs).select("doc_id", "kept", "text_sha256"), "exact_duplicates")
+    kept = without(docs, found.where("not kept").select("doc_id"), "doc_id")
+    # Ids cannot settle groups in which several rows share the smallest id or rows have none.
+    unsettled = materialize(found.groupBy("text_sha256").agg(
+        F.count_if(F.col("kept")).alias("n_kept"), F.count_if(F.expr("doc_id is null and not kept")).alias("n_unnamed"))
+        .where("n_kept + n_unnamed > 1").select(F.col("text_sha256").alias("text_key")), "unsettled_texts")
+    if unsettled.isEmpty():
+        return kept
+    keyed = kept.withColumn("text_key", exact_dedup.sha256(collapse_spaces(F.col("text"))))
+    rest = keyed.join(unsettled, "text_key", "left_anti").select(*docs.columns)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.struct(*docs.columns).alias("row"))
+    first = keyed.join(unsettled, "text_key", "left_semi").groupBy("text_key").agg(F.min(order).alias("first"))
+    return rest.unionByName(first.select("first.row.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

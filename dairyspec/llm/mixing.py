@@ -18,6 +18,8 @@ from dairyspec.llm.skew import join_groups
 from dairyspec.llm.text import SPACES, count_words, words_between
 from dairyspec.session import materialize
 
+ROW = "mixed_row"
+
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
                    max_epochs: float = 2.0) -> DataFrame:
@@ -50,19 +52,22 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = (5, 2, 1), sha
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2.0,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                row_col: str | None = None) -> DataFrame:
     """One row per document with the number of its words that the mix takes.
 
     Returns ``doc_id``, ``size`` (words between white space; null text: 0), ``source_size``,
     ``target`` and ``taken``.  The words taken from a source add up to its target, rounded
     down; the document at the cut gives only its first words.  A null source is a source of
     its own.  Equal keys are ordered by id and size, so reruns agree; rows repeated in all
-    columns count each.  An empty table gives an empty result.
+    columns count each.  An empty table gives an empty result.  ``row_col`` names a column that
+    tells rows apart where ids do not; it is returned too.
     """
+    row = [row_col] if row_col else []
     rows = materialize(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")).alias("source_key"),
-        count_words(F.col(text_col), SPACES).alias("size")), "document_sizes")
+        count_words(F.col(text_col), SPACES).alias("size"), *row), "document_sizes")
     total = rows.count()
     sources = rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     placed = join_groups(rows.drop("source"), source_targets(sources, weights, share, max_epochs).drop("source"),
@@ -74,7 +79,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     earlier = Window.partitionBy("source_key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("source_key", "range").agg(F.sum("size").alias("range_size")).select(
         "source_key", "range", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("source_key", "range").orderBy("key", "doc_id", "size") \
+    inside = Window.partitionBy("source_key", "range").orderBy("key", "doc_id", "size", *row) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     return (
@@ -83,7 +88,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
         .withColumn("epochs", epochs)
         .withColumn("rest", F.floor("target") - F.col("epochs") * F.col("source_size"))
         .withColumn("partial", F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("prior"))))
-        .select("doc_id", "size", "source_size", "target",
+        .select(*row, "doc_id", "size", "source_size", "target",
                 (F.col("epochs") * F.col("size") + F.col("partial")).cast("long").alias("taken")))
 
 
@@ -91,13 +96,14 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share
     """The mix itself: the documents' columns with ``epoch`` and ``words``, one row per use.
 
     A document that the mix repeats has a row for each epoch.  The document at a source's cut
-    keeps only the words that still fit.  Documents of which nothing is taken are left out, and
-    so are those without an id, since the mix is joined back by id.
+    keeps only the words that still fit.  Documents of which nothing is taken are left out.  Rows
+    are told apart by a number of their own, so their ids may be null or repeated.
     """
-    taken = mix_sources(docs, weights, share, max_epochs).where("taken > 0").select("doc_id", "size", "taken")
+    rows = materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+    taken = mix_sources(rows, weights, share, max_epochs, row_col=ROW).where("taken > 0").select(ROW, "size", "taken")
     uses = taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))) \
-        .select("doc_id", F.col("size").alias("full_size"), "epoch",
+        .select(ROW, F.col("size").alias("full_size"), "epoch",
                 F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size")).alias("words"))
     first_words = F.array_join(F.slice(words_between(F.col("text"), SPACES), F.lit(1), F.col("words").cast("int")), " ")
-    return docs.join(uses, "doc_id").withColumn(
+    return rows.join(uses, ROW).withColumn(
         "text", F.when(F.col("words") < F.col("full_size"), first_words).otherwise(F.col("text"))).select(*docs.columns, "epoch", "words")

@@ -146,6 +146,18 @@ def test_mixing(documents, odd_rows):
     assert mix_sources(documents([])).collect() == []
 
 
+def test_repeated_and_unnamed_rows_are_mixed_once_each(documents):
+    rows = [(1, "a b c d", "web")] * 3 + [(None, "e f", "web"), (None, "g h", "web"), (2, "i j k l", "web")]
+    found = mixed_documents(documents(rows), share=2.0).collect()
+    assert Counter((r.doc_id, r.text, r.epoch) for r in found) == Counter((i, text, epoch) for i, text, _ in rows for epoch in (1, 2))
+
+
+def test_exact_duplicates_leave_one_row_a_text(spark, documents):
+    rows = [(1, "same row")] * 4 + [(2, "named"), (None, "named"), (3, "named")] + [(None, "no  id"), (None, "no id")] + [(4, "x"), (5, "x"), (6, "y")]
+    found = corpus_pipeline.drop_exact_duplicates(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text.replace("  ", " ")) for r in found) == [(0, "no id"), (1, "same row"), (2, "named"), (4, "x"), (6, "y")]
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
