@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dairyspec.llm import (
-    decontaminate, exact_dedup, language, language_model, licenses, line_dedup, mixing, simhash, token_counts, url_filter)
+    decontaminate, exact_dedup, language, language_model, licenses, line_dedup, mixing, phrases, simhash, spelling, suffixes,
+    token_counts, url_filter)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +83,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document that repeat an earlier line of any document."""
     return line_dedup.removed_lines(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats a passage of 100 bytes or more that occurs earlier."""
+    found = suffixes.remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words one letter away from a more frequent one, which they probably stand for."""
+    return spelling.spelling_variants(spelling.word_counts(spelling.noisy_words(_table(spark, data_dir, "documents"))))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.best_phrases(_table(spark, data_dir, "documents"))
