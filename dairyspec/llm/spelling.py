@@ -69,17 +69,20 @@ def near_words(words: DataFrame) -> DataFrame:
     edges = materialize(_paths(known).select("node", "letter", "child").distinct(), "trie_edges")
     steps = edges.select("node", F.col("letter").alias("step"), F.col("child").alias("next"))
 
-    edits = _paths(known).where("at >= first_edit")
-    replaced = edits.join(steps, "node").where("step > letter").select(
+    # Both kinds of edit leave the same node: a replacement by another edge, a deletion by the
+    # edge of the letter after it.  A word's last letter has none after it.
+    following = F.substring("ahead", 1, 1)
+    edits = _paths(known).where("at >= first_edit").join(steps, "node")
+    replaced = edits.where("step > letter").select(
         "word_id", "side", "at", F.col("step").alias("put"), F.col("next").alias("node"), "ahead")
     # Of equal letters in a row only the last is deleted, as the result is the same.
-    deleted = edits.where(F.col("letter") != F.substring("ahead", 1, 1)).select(
-        "word_id", "side", "at", F.lit("").alias("put"), "node", "ahead")
+    deleted = edits.where((F.col("letter") != following) & (F.col("step") == F.when(following == "", F.col("letter")).otherwise(following))).select(
+        "word_id", "side", "at", F.lit("").alias("put"), F.col("next").alias("node"), F.substring("ahead", 2, LEVELS).alias("ahead"))
     states = replaced.unionByName(deleted)
-    for level in range(LEVELS):
-        states = states.withColumn("step", F.substring("ahead", level + 1, 1)).join(steps, ["node", "step"], "left").where(
+    for _ in range(LEVELS):
+        states = states.withColumn("step", following).join(steps, ["node", "step"], "left").where(
             "next is not null or step = ''").select(
-            "word_id", "side", "at", "put", F.coalesce("next", "node").alias("node"), "ahead")
+            "word_id", "side", "at", "put", F.coalesce("next", "node").alias("node"), F.substring("ahead", 2, LEVELS).alias("ahead"))
 
     # The letters after the last level are one edge: the edited word either is a word or not.
     letters = F.when(F.col("side") == 0, F.col("word")).otherwise(F.reverse("word"))
