@@ -72,13 +72,13 @@ def near_words(words: DataFrame) -> DataFrame:
     # Both kinds of edit leave the same node: a replacement by another edge, a deletion by the
     # edge of the letter after it.  A word's last letter has none after it.
     following = F.substring("ahead", 1, 1)
-    edits = _paths(known).where("at >= first_edit").join(steps, "node")
-    replaced = edits.where("step > letter").select(
-        "word_id", "side", "at", F.col("step").alias("put"), F.col("next").alias("node"), "ahead")
+    replaced = F.when(F.col("step") > F.col("letter"), F.struct(F.col("step").alias("put"), "ahead"))
     # Of equal letters in a row only the last is deleted, as the result is the same.
-    deleted = edits.where((F.col("letter") != following) & (F.col("step") == F.when(following == "", F.col("letter")).otherwise(following))).select(
-        "word_id", "side", "at", F.lit("").alias("put"), F.col("next").alias("node"), F.substring("ahead", 2, LEVELS).alias("ahead"))
-    states = replaced.unionByName(deleted)
+    onward = F.when(following == "", F.col("letter")).otherwise(following)
+    deleted = F.when((F.col("letter") != following) & (F.col("step") == onward),
+                     F.struct(F.lit("").alias("put"), F.substring("ahead", 2, LEVELS).alias("ahead")))
+    states = _paths(known).where("at >= first_edit").join(steps, "node").select(
+        "word_id", "side", "at", F.col("next").alias("node"), F.inline(F.array_compact(F.array(replaced, deleted))))
     for _ in range(LEVELS):
         states = states.withColumn("step", following).join(steps, ["node", "step"], "left").where(
             "next is not null or step = ''").select(
