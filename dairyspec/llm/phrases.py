@@ -10,17 +10,18 @@ best phrases are settled.
 
 from __future__ import annotations
 
+import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dairyspec.llm.skew import in_blocks
-from dairyspec.llm.text import ascii_lower, words_between
+from dairyspec.llm.text import words_between
 from dairyspec.session import materialize
 
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]+"
-BLANKS = r"[\x20\x09]+"
+# Pieces end at these, words at blanks and tabs.
+PIECE_ENDS = ".,;:!?\x0B\x0C\x0D\n"
 WORDS = ["w1", "w2", "w3", "w4"]
 BROADCAST_ROWS = 500_000
 EXACT = "decimal(38,0)"  # counts times constants may pass 64 bits
@@ -28,9 +29,10 @@ EXACT = "decimal(38,0)"  # counts times constants may pass 64 bits
 
 def word_places(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``lang`` and each word with the up to three that follow it in its piece, ``w1`` to ``w4``."""
-    pieces = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"),
-                         F.explode(words_between(ascii_lower(F.col(text_col)), PIECE_ENDS)).alias("piece"))
-    words = pieces.select("lang", words_between(F.col("piece"), BLANKS).alias("words")).where(F.size("words") > 0)
+    # One translation leaves one kind of end each, and splitting at a single character is quick.
+    plain = F.translate(text_col, string.ascii_uppercase + PIECE_ENDS + "\t", string.ascii_lowercase + "\n" * len(PIECE_ENDS) + " ")
+    pieces = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.explode(words_between(plain, "\n")).alias("piece"))
+    words = pieces.select("lang", words_between(F.col("piece"), " ").alias("words")).where(F.size("words") > 0)
     shifted = [F.col("words"), *[F.slice("words", k, F.size("words")) for k in (2, 3, 4)]]
     return words.select("lang", F.inline(F.arrays_zip(*[c.alias(w) for c, w in zip(shifted, WORDS, strict=True)])))
 
