@@ -8,6 +8,7 @@ many tasks instead of being sorted in one.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +74,69 @@ def matched_cohorts_per_case(clean: DataFrame, seed: int = 42, ranges: int | Non
     return cases.unionByName(controls)
 
 
+def day_matches(cases: dict[int, int], healthy: dict[int, int], days: int) -> list[tuple[int, int, int, int, int]]:
+    """A largest one-to-one matching of cases and controls at most ``days`` apart, by day counts.
+
+    Sweeps over the cases' days in order and gives each the earliest controls still free, which
+    leaves the later ones to later cases.  Returns (case day, control day, how many, cases and
+    controls of these days that were matched before).
+    """
+    free, used, found = sorted(healthy), dict.fromkeys(healthy, 0), []
+    first = 0  # controls before this day are used up or too early for every case to come
+    for day in sorted(cases):
+        while first < len(free) and (free[first] < day - days or used[free[first]] == healthy[free[first]]):
+            first += 1
+        done, at = 0, first
+        while done < cases[day] and at < len(free) and free[at] <= day + days:
+            control = free[at]
+            if n := min(cases[day] - done, healthy[control] - used[control]):
+                found.append((day, control, n, done, used[control]))
+                done, used[control] = done + n, used[control] + n
+            at += 1
+    return found
+
+
+def pairs_within(clean: DataFrame, days: int = 7, seed: int = 42, ranges: int | None = None) -> DataFrame:
+    """As many case-control pairs per bucket as there can be with days in milk at most ``days`` apart.
+
+    The matching is made on counts per day in milk, a table that the length of a lactation
+    bounds.  Cases and healthy rows of a day are then numbered in random order to say who pairs
+    with whom.  Returns time_group, sample_id and dim of the case, control_id and control_dim; no
+    healthy row occurs twice in a bucket.
+    """
+    rows = clean.filter(F.col("dim").isNotNull()).select("time_group", "sample_id", "dim")
+    counts = rows.groupBy("time_group", "dim").agg(F.count("*").alias("n"))
+    healthy = counts.filter("time_group = 'healthy'").select("dim", F.lit(False).alias("sick"), "n")
+    buckets = counts.filter("time_group != 'healthy'")
+    both = buckets.select("time_group", "dim", F.lit(True).alias("sick"), "n").unionByName(
+        buckets.select("time_group").distinct().crossJoin(F.broadcast(healthy)))
+
+    def match(table):
+        days_of = {sick: dict(zip(part["dim"].tolist(), part["n"].tolist())) for sick, part in table.groupby("sick")}
+        found = day_matches(days_of.get(True, {}), days_of.get(False, {}), days)
+        out = pd.DataFrame(found, columns=["dim", "control_dim", "n", "case_from", "control_from"])
+        out.insert(0, "time_group", table["time_group"].iloc[0])
+        return out
+
+    matches = both.groupBy("time_group").applyInPandas(
+        match, "time_group string, dim int, control_dim int, n long, case_from long, control_from long")
+    places = matches.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n")))).select(
+        "time_group", "dim", "control_dim", (F.col("case_from") + F.col("k")).alias("position"),
+        (F.col("control_from") + F.col("k")).alias("control_position"))
+    order = ranked(rows, ["time_group", "dim"], seed, "window", ranges)
+    controls = order.filter("time_group = 'healthy'").select(
+        F.col("dim").alias("control_dim"), F.col("position").alias("control_position"), F.col("sample_id").alias("control_id"))
+    return (places.join(order, ["time_group", "dim", "position"]).join(controls, ["control_dim", "control_position"])
+            .select("time_group", "sample_id", "dim", "control_id", "control_dim"))
+
+
+def matched_cohorts_within(clean: DataFrame, days: int = 7, seed: int = 42, ranges: int | None = None) -> DataFrame:
+    """Per case bucket: every case, plus the controls of ``pairs_within``."""
+    cases = clean.filter(F.col("time_group") != "healthy").select("time_group", "sample_id", F.lit(1).alias("label"), "dim")
+    return cases.unionByName(pairs_within(clean, days, seed, ranges).select(
+        "time_group", F.col("control_id").alias("sample_id"), F.lit(0).alias("label"), F.col("control_dim").alias("dim")))
+
+
 def cohort_gate(cohorts: DataFrame, min_rows: int = 10, buckets=CASE_BUCKETS) -> DataFrame:
     """Cases, controls and total per case bucket (empty ones included), and whether it is kept."""
     spark = cohorts.sparkSession

@@ -2,20 +2,24 @@
 
 ``run_study`` composes the pieces: clean the sample table (covariates only); match
 cohorts and drop the small ones; build the spectral blocks once per cohort member;
-draw balanced resamples (identifiers only); join each chunk's members to their
+draw balanced resamples (identifiers only); join each wave's members to their
 features; run one nested cross-validation per (model, bucket, feature set, resample)
 task, or the distributed moment route for oversize linear resamples; and derive the
 result tables with the same evaluation operators that read stored runs.
 
-Records are written chunk by chunk (by default one chunk per bucket and feature set)
-into the study folder; a resumed run skips every chunk already committed, and since
-every draw is seeded by its keys, the final tables equal those of an uninterrupted
-run.
+The unit of work is one resample of one model, bucket and feature set.  Units are run in
+waves.  A wave's records are written first, and then its units are added to the study's log,
+which commits them.  A resumed run reads the log and runs only the units that are missing in it.
+Since every draw is seeded by its keys, the final tables equal those of an uninterrupted run.
+The study's folder also holds its configuration, so that it can't be resumed with another one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+import json
+import uuid
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +28,14 @@ from ..functions.buckets import CASE_BUCKETS
 from ..functions.spectral import row_minmax_expr, savgol_expr
 from ..operators import cohorts as J
 from ..operators import metrics as M
+from ..operators.label_shuffles import FITS
+from ..operators.label_shuffles import null_metrics as shuffled_null_metrics
 from ..operators.moment_cv import nested_cv_moments
-from ..operators.nested_cv import FEATURE_SETS, OUT_SCHEMA, CVConfig, nested_cv_groups, oversize_groups
+from ..operators.nested_cv import FEATURE_SETS, OUT_SCHEMA, CVConfig, nested_cv_groups, refuse_oversize
 from ..operators.features import feature_blocks
-from ..session import fresh_path, materialize
+from ..session import fresh_path, materialize, write_and_reload
+from ..sources.samples import read_wide_csv
+from .export import result_files, write_result_files
 from .samples import cleaned
 from .samples import samples as wide_samples
 
@@ -45,19 +53,22 @@ class StudyConfig:
     buckets: tuple = tuple(CASE_BUCKETS)
     repeats: int = 50
     min_rows: int = 10
-    matching: str = "dim"  # 'dim': one control per distinct case dim; 'per_case': one per case
+    # 'dim': one control per distinct case dim; 'per_case': one per case of equal dim;
+    # 'window': as many one-to-one pairs within ``window_days`` as there can be.
+    matching: str = "dim"
+    window_days: int = 7
     permutations: int = 0
     run_id: int = 1
     seed: int = 42
-    chunk_keys: tuple = ("time_group", "feature_type")
+    wave_units: int = 1500  # units committed together; no effect on results
     cv: CVConfig = field(default_factory=CVConfig)
 
 
 class StudyStopped(Exception):
-    """Raised when a run stops early after ``max_chunks`` chunks (an interruption)."""
+    """Raised when a run stops early after ``max_waves`` waves (an interruption)."""
 
 
-def sample_features(spark: SparkSession, data_dir: str, members: DataFrame | None = None,
+def sample_features(spark: SparkSession, data_dir, members: DataFrame | None = None,
                     clean: DataFrame | None = None) -> tuple[DataFrame, object]:
     """Cleaned samples with covariates and the three pre-scaled spectral blocks.
 
@@ -90,6 +101,8 @@ def study_cohorts(samples: DataFrame, cfg: StudyConfig) -> tuple[DataFrame, Data
     base = samples.select("sample_id", "dim", "time_group")
     if cfg.matching == "per_case":
         cohorts = J.matched_cohorts_per_case(base, cfg.seed)
+    elif cfg.matching == "window":
+        cohorts = J.matched_cohorts_within(base, cfg.window_days, cfg.seed)
     else:
         cohorts = J.matched_cohorts(base, cfg.seed)
     cohorts = cohorts.filter(F.col("time_group").isin(*cfg.buckets))
@@ -110,22 +123,12 @@ def experiment_grid(spark: SparkSession, cfg: StudyConfig) -> DataFrame:
 BLOCKS = ("spc", "spc_de", "spc_rmR4")
 
 
-def _chunk_filter(values: dict):
-    """Equality on every chunk key; None for an empty chunk key set."""
-    cond = None
-    for k, v in values.items():
-        c = F.col(k) == F.lit(v)
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def _with_block(crossed: DataFrame, unit: str, blocks=BLOCKS) -> DataFrame:
-    """Input rows with ``spec`` taken from the row's block; only ``blocks`` are read."""
+def _with_block(rows: DataFrame, blocks=BLOCKS) -> DataFrame:
+    """``rows`` with ``spec`` taken from the row's block; only ``blocks`` are read."""
     spec = F.lit(None).cast("array<double>")
     for b in blocks:
         spec = F.when(F.col("block") == b, F.col(b)).otherwise(spec)
-    return crossed.select("model", "time_group", "feature_type", unit, "sample_id", "label", *COVARIATES,
-                          spec.alias("spec"))
+    return rows.withColumn("spec", spec).drop("block", *BLOCKS)
 
 
 def cohort_features(kept: DataFrame, feats: DataFrame) -> DataFrame:
@@ -136,12 +139,12 @@ def cohort_features(kept: DataFrame, feats: DataFrame) -> DataFrame:
 
 @dataclass
 class StudyInputs:
-    """The study inputs as identifiers, joined to features one chunk at a time.
+    """The study inputs as identifiers, joined to features one wave at a time.
 
     ``members`` holds (time_group, unit, sample_id, label) per resample or shuffle,
     ``grid`` the experiments, and ``feats`` each cohort member's features once per
-    bucket it belongs to, laid out by bucket (``cohort_features``).  No table stores a member's features once
-    per resample and feature set; each chunk builds only its own rows.
+    bucket it belongs to, laid out by bucket (``cohort_features``).  No table stores a
+    member's features once per resample and feature set; each wave builds only its own rows.
     """
 
     members: DataFrame
@@ -154,24 +157,17 @@ class StudyInputs:
         """``member_feats`` from ``cohort_features`` of cohorts that hold every member."""
         return cls(materialize(members, f"members_{unit}", ["time_group"]), member_feats, grid, unit)
 
-    def ids(self) -> DataFrame:
-        """(model, time_group, feature_type, unit, sample_id): identifiers only."""
-        crossed = self.members.crossJoin(F.broadcast(self.grid))
-        return crossed.select("model", "time_group", "feature_type", self.unit, "sample_id")
+    def sizes(self) -> DataFrame:
+        """(model, time_group, feature_type, unit, rows): one row per unit of work."""
+        return self.members.groupBy("time_group", self.unit).agg(F.count("*").alias("rows")).crossJoin(
+            F.broadcast(self.grid.drop("block")))
 
-    def rows(self, values: dict) -> DataFrame:
-        """Full input rows of one chunk, given its key values.
-
-        Only the spectral blocks of the chunk's feature sets are read, and the bucket
-        filter reaches both written tables' folder layout.
-        """
-        cond = _chunk_filter(values)
-        experiments = self.grid.collect()  # one row per model and feature set
-        blocks = sorted({r["block"] for r in experiments if r["block"] and
-                         all(r[k] == v for k, v in values.items() if k in ("model", "feature_type"))})
-        crossed = self.members.crossJoin(F.broadcast(self.grid))
-        crossed = crossed.filter(cond) if cond is not None else crossed
-        return _with_block(crossed.join(self.feats, on=["time_group", "sample_id"]), self.unit, blocks)
+    def rows(self, units: DataFrame) -> DataFrame:
+        """Full input rows of some units; only the spectral blocks of their feature sets are read."""
+        units = units.join(F.broadcast(self.grid), ["model", "feature_type"])
+        blocks = [r[0] for r in units.select("block").where("block is not null").distinct().orderBy("block").collect()]
+        return _with_block(self.members.join(F.broadcast(units), ["time_group", self.unit])
+                           .join(self.feats, on=["time_group", "sample_id"]), blocks)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -180,71 +176,65 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _attempt(spark: SparkSession, chunk: str) -> str:
-    """The chunk's finished folder, or a new one.
-
-    A job that died while writing leaves a folder without ``_SUCCESS``.  It stays as it is, and
-    the next attempt gets a folder of its own.
-    """
-    number = 1
-    while _exists(spark, f"{chunk}/attempt-{number}") and not _exists(spark, f"{chunk}/attempt-{number}/_SUCCESS"):
-        number += 1
-    return f"{chunk}/attempt-{number}"
-
-
-def _chunk_name(values) -> str:
-    return "__".join(str(v).replace("/", "_").replace(">", "gt").replace("+", "p") for v in values)
+def keep_configuration(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Store a study's settings in its folder, or check that they equal the stored ones."""
+    path, text = f"{folder}/configuration", json.dumps(settings, sort_keys=True, default=str)
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(path)
+        return
+    stored = json.loads(spark.read.text(path).first()[0])
+    changed = sorted(k for k in {*stored, *settings} if stored.get(k) != json.loads(text).get(k))
+    if changed:
+        raise ValueError(f"the study in {folder} was started with other settings: {', '.join(changed)}")
 
 
 def run_records(spark: SparkSession, inputs, cfg: StudyConfig, folder: str, unit: str = "repeat",
-                with_inner: bool = True, max_chunks: int | None = None) -> DataFrame:
-    """Nested-CV records of every chunk, skipping chunks already committed in ``folder``.
-
-    ``inputs`` is a ``StudyInputs`` (each chunk joins its own members to the cohort
-    features) or a ready input DataFrame, which is then written once, laid out by the
-    chunk keys, so each chunk's job reads only its own folders.  Resamples up to
-    ``max_group_rows`` rows run whole in one task each; larger ridge and PLS-DA
-    resamples run the distributed moment route, and both write the same records into
-    the chunk.
+                with_inner: bool = True, max_waves: int | None = None) -> DataFrame | None:
+    """Nested-CV records of every unit, running only those that the log in ``folder`` lacks.
+
+    ``inputs`` is a ``StudyInputs`` (each wave joins its own members to the cohort features)
+    or a ready input DataFrame.  Resamples up to ``max_group_rows`` rows run whole in one task
+    each; larger ridge and PLS-DA resamples run the distributed moment route, and both write
+    the same records.  A wave that died while writing left no entry in the log, so its files
+    are never read and its units run again.
     """
+    keys = ["model", "time_group", "feature_type", unit]
     if isinstance(inputs, StudyInputs):
-        ids, rows_of = inputs.ids(), inputs.rows
+        sizes, rows_of = inputs.sizes(), inputs.rows
     else:
-        inputs = materialize(inputs, "study_inputs", list(cfg.chunk_keys))
-        ids = inputs
-
-        def rows_of(values: dict) -> DataFrame:
-            cond = _chunk_filter(values)
-            return inputs.filter(cond) if cond is not None else inputs
-    keys = ["model", "time_group", "feature_type", unit]
-    big = oversize_groups(ids, cfg.cv, unit)
-    chunks = [tuple(r) for r in ids.select(*cfg.chunk_keys).distinct().orderBy(*cfg.chunk_keys).collect()]
-    done_now = 0
-    paths = []
-    for values in chunks:
-        path = _attempt(spark, f"{folder}/{_chunk_name(values)}")
-        paths.append(path)
-        if _exists(spark, path + "/_SUCCESS"):
-            continue
-        if max_chunks is not None and done_now >= max_chunks:
-            raise StudyStopped(f"stopped after {done_now} chunks")
-        chosen = dict(zip(cfg.chunk_keys, values))
-        part = rows_of(chosen)
-        here = [b for b in big if all(b[keys.index(k)] == v for k, v in chosen.items() if k in keys)]
-        if not here:
-            records = nested_cv_groups(part, cfg.cv, unit, with_inner)
-        else:
-            # The oversize list has one row per resample: bounded by the configuration.
-            big_df = spark.createDataFrame(here, f"model string, time_group string, feature_type string, {unit} int")
-            small = part.join(F.broadcast(big_df), on=keys, how="left_anti")
-            large = part.join(F.broadcast(big_df), on=keys, how="left_semi")
-            records = nested_cv_groups(small, cfg.cv, unit, with_inner).unionByName(
-                nested_cv_moments(large, cfg.cv, unit, with_inner))
-        records.write.mode("errorifexists").parquet(path)
-        done_now += 1
-    if not paths:
-        return None
-    return spark.read.parquet(*paths)
+        inputs = materialize(inputs, "study_inputs")
+        sizes = inputs.groupBy(*keys).agg(F.count("*").alias("rows"))
+
+        def rows_of(units: DataFrame) -> DataFrame:
+            return inputs.join(F.broadcast(units), keys, "left_semi")
+    key_schema = f"model string, time_group string, feature_type string, {unit} int"
+    log = spark.createDataFrame([], f"{key_schema}, wave string")
+    log_path = f"{folder}/log"
+
+    def logged() -> DataFrame:
+        return spark.read.schema(log.schema).parquet(log_path) if _exists(spark, log_path) else log
+
+    # One row per unit, a number that the configuration sets.
+    todo = sizes.select(*keys, "rows").join(logged(), keys, "left_anti").orderBy(*keys).collect()
+    refuse_oversize(todo, cfg.cv)
+    for number, at in enumerate(range(0, len(todo), cfg.wave_units)):
+        if number == max_waves:
+            raise StudyStopped(f"stopped after {number} waves")
+        chosen = todo[at:at + cfg.wave_units]
+        # Enough tasks for all cores, whatever the rows' size: the work is in the fits.
+        tasks = min(len(chosen), 8 * spark.sparkContext.defaultParallelism)
+        parts = []
+        for large in (False, True):
+            units = [tuple(r[k] for k in keys) for r in chosen if (r["rows"] > cfg.cv.max_group_rows) == large]
+            if units:
+                rows = rows_of(spark.createDataFrame(units, key_schema))
+                parts.append(nested_cv_moments(rows, cfg.cv, unit, with_inner) if large else
+                             nested_cv_groups(rows.repartition(tasks, *keys), cfg.cv, unit, with_inner))
+        wave = uuid.uuid4().hex
+        reduce(DataFrame.unionByName, parts).write.parquet(f"{folder}/waves/{wave}")
+        spark.createDataFrame([(*(r[k] for k in keys), wave) for r in chosen], log.schema).coalesce(1).write.mode("append").parquet(log_path)
+    waves = [r[0] for r in logged().select("wave").distinct().collect()]
+    return spark.read.parquet(*[f"{folder}/waves/{w}" for w in waves]) if waves else None
 
 
 def result_tables(records: DataFrame, cfg: StudyConfig, layout) -> dict[str, DataFrame]:
@@ -286,63 +276,105 @@ def null_metrics(records: DataFrame, cfg: StudyConfig) -> DataFrame:
                          F.col("spc").alias("null_spc"))
 
 
-def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, out_dir: str | None = None,
-              folder: str | None = None, max_chunks: int | None = None) -> dict[str, DataFrame]:
+def _null_tables(spark: SparkSession, kept: DataFrame, member_feats: DataFrame, grid: DataFrame, cfg: StudyConfig,
+                 folder: str, max_waves: int | None) -> DataFrame:
+    """Null metrics of every label shuffle of one balanced draw per cohort.
+
+    Cohorts that fit in a task are decomposed once for all shuffles (``label_shuffles``).  The
+    others, and models that need every fit, run each shuffle as a unit of its own.
+    """
+    one = materialize(J.balanced_resamples(kept, 1, seed=cfg.seed + 1).drop("repeat"), "shuffled_members")
+    shuffles = J.permute_labels(one, cfg.permutations, seed=cfg.seed + 2)
+    small = one.groupBy("time_group").agg(F.count("*").alias("n")).where(F.col("n") <= cfg.cv.max_group_rows).select("time_group")
+    small = materialize(small, "small_cohorts")
+    labels = shuffles.join(F.broadcast(small), "time_group").groupBy("time_group", "sample_id").agg(
+        F.array_sort(F.collect_list(F.struct("permutation", "label"))).alias("drawn"))
+    rows = _with_block(labels.withColumn("labels", F.col("drawn.label")).drop("drawn").join(member_feats, ["time_group", "sample_id"])
+                       .crossJoin(F.broadcast(grid.where(F.col("model").isin(*FITS)))))
+    found = shuffled_null_metrics(rows, cfg.cv, max(1, grid.count() * len(cfg.buckets)))
+    found = materialize(found, "null_metrics").select(F.lit(cfg.run_id).cast("long").alias("run_id"), "*")
+    rest = shuffles.join(F.broadcast(small), "time_group", "left_anti")
+    others = [m for m in cfg.models if m not in FITS]
+    for members, experiments in ((rest, grid.where(F.col("model").isin(*FITS))), (shuffles, grid.where(F.col("model").isin(*others)))):
+        if not experiments.isEmpty() and not members.isEmpty():
+            records = run_records(spark, StudyInputs.of(members, member_feats, experiments, "permutation"), cfg,
+                                  f"{folder}/null_records", "permutation", False, max_waves)
+            found = found.unionByName(null_metrics(records, cfg))
+    return found
+
+
+def run_study(spark: SparkSession, data, cfg: StudyConfig, out_dir: str | None = None,
+              folder: str | None = None, max_waves: int | None = None) -> dict[str, DataFrame]:
     """Run (or resume, when ``folder`` holds an earlier run) a whole study.
 
-    Returns the run tables, the performance table, the best-parameter summary, the
-    skip table and, with permutations, the null metrics and p-values.
+    ``data`` is the folder of the sample table, or the wide table itself.  Returns the run
+    tables, the performance table, the best-parameter summary, the cohorts with the reason why
+    one was skipped and, with permutations, the null metrics and p-values.  Each is written to
+    a folder of its own under the study's and read back from there.
     """
     folder = folder or fresh_path(spark, "study", out_dir)
+    settings = {k: v for k, v in asdict(cfg).items() if k != "wave_units"}
+    keep_configuration(spark, folder, settings | {"data": data if isinstance(data, str) else "given table"})
     # Cohorts come from the narrow cleaned table; spectra are prepared for members only.
-    clean = materialize(cleaned(spark, data_dir)[0], "clean")
+    clean = materialize(cleaned(spark, data)[0], "clean")
     kept, gate = study_cohorts(clean, cfg)
     kept = materialize(kept)
-    feats, layout = sample_features(spark, data_dir, kept, clean)
+    feats, layout = sample_features(spark, data, kept, clean)
     member_feats = cohort_features(kept, feats)
     draws = J.balanced_resamples(kept, cfg.repeats, seed=cfg.seed)
     grid = experiment_grid(spark, cfg)
     inputs = StudyInputs.of(draws, member_feats, grid, "repeat")
-    records = run_records(spark, inputs, cfg, folder + "/records", "repeat", True, max_chunks)
-    out = {"skipped": gate.filter(~F.col("kept")).select("time_group", "reason")}
+    records = run_records(spark, inputs, cfg, folder + "/records", "repeat", True, max_waves)
     if records is None:  # no cohort kept: every table is empty, with its schema
         records = spark.createDataFrame([], OUT_SCHEMA)
-    tables = result_tables(records, cfg, layout)
-    out.update(tables)
-    out["performance"] = M.performance_table(tables["run_metrics"], ["run_id", "model", "time_group", "feature_type"])
-    out["best_summary"] = M.best_parameter_summary(tables["run_best_params"])
+    results = f"{folder}/results/{uuid.uuid4().hex}"
+
+    def written(name: str, table: DataFrame) -> DataFrame:
+        laid_out = ["model", "time_group"] if name == "run_importance" else None
+        return write_and_reload(table, f"{results}/{name}", laid_out)
+
+    out = {"cohorts": written("cohorts", gate.coalesce(1))}
+    out["skipped"] = out["cohorts"].filter(~F.col("kept")).select("time_group", "reason")
+    for name, table in result_tables(records, cfg, layout).items():
+        out[name] = written(name, table)
+    keys = ["run_id", "model", "time_group", "feature_type"]
+    out["performance"] = written("performance", M.performance_table(out["run_metrics"], keys))
+    out["best_summary"] = written("best_summary", M.best_parameter_summary(out["run_best_params"]))
     if cfg.permutations > 0:
-        one = J.balanced_resamples(kept, 1, seed=cfg.seed + 1).drop("repeat")
-        perms = J.permute_labels(one, cfg.permutations, seed=cfg.seed + 2)
-        perm_inputs = StudyInputs.of(perms, member_feats, grid, "permutation")
-        perm_rec = run_records(spark, perm_inputs, replace(cfg), folder + "/null_records", "permutation", False,
-                               max_chunks)
-        if perm_rec is None:
-            perm_rec = spark.createDataFrame([], OUT_SCHEMA)
-        null = null_metrics(perm_rec, cfg)
+        null = written("run_null_metrics", _null_tables(spark, kept, member_feats, grid, cfg, folder, max_waves))
         out["run_null_metrics"] = null
-        obs = tables["run_metrics"].filter(F.col("phase") == "outer")
-        last = obs.groupBy("run_id", "model", "time_group", "feature_type").agg(F.max("repeat").alias("repeat"))
-        obs_long = M.metrics_long(obs.join(last, ["run_id", "model", "time_group", "feature_type", "repeat"]),
-                                  ["run_id", "model", "time_group", "feature_type"]).withColumnRenamed("value", "observed")
-        null_long = M.metrics_long(null.select("run_id", "model", "time_group", "feature_type",
-                                               *[F.col(f"null_{m}").alias(m) for m in M.METRICS]),
-                                   ["run_id", "model", "time_group", "feature_type"])
-        out["p_values"] = M.permutation_p_values(obs_long, null_long, ["run_id", "model", "time_group", "feature_type"])
+        obs = out["run_metrics"].filter(F.col("phase") == "outer")
+        last = obs.groupBy(*keys).agg(F.max("repeat").alias("repeat"))
+        obs_long = M.metrics_long(obs.join(last, [*keys, "repeat"]), keys).withColumnRenamed("value", "observed")
+        null_long = M.metrics_long(null.select(*keys, *[F.col(f"null_{m}").alias(m) for m in M.METRICS]), keys)
+        out["p_values"] = written("p_values", M.permutation_p_values(obs_long, null_long, keys))
     return out
 
 
+def study_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per model, kept bucket and feature set: cohort, number of fits and mean metrics.
+
+    The metrics are means over the resamples' pooled held-out metrics, NULL if one is undefined.
+    """
+    keys = ["model", "time_group", "feature_type"]
+    means = tables["run_metrics"].where("phase = 'outer'").groupBy(*keys).agg(*[M.all_or_null_mean(m).alias(m) for m in M.METRICS])
+    counts = [tables[name].groupBy(*keys).agg(F.count("*").alias(column)) for name, column in (
+        ("run_best_params", "outer_fits"), ("run_inner_metrics", "inner_rows"), ("run_importance", "importance_rows"))]
+    found = reduce(lambda a, b: a.join(b, keys, "left"), counts, means.join(tables["cohorts"], "time_group"))
+    return found.select(*keys, "cases", "controls", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("outer_fits", "inner_rows", "importance_rows")],
+                        *M.METRICS)
+
+
 # ----------------------------------------------------------------------------- jobs
 def light_config(model: str, **kw) -> StudyConfig:
-    """A small configuration for quick runs: 3 resamples, one CV repeat, short grids,
-    one committed chunk per bucket."""
+    """A small configuration for quick runs: 3 resamples, one CV repeat, short grids."""
     cv = CVConfig(cv_repeats=1)
     if model == "rf":
         cv.grids = {"rf": {"*": [10.0, 20.0]}}
     if model == "lstm":
         cv = CVConfig(cv_repeats=1, grids={"lstm": {"*": [4.0, 8.0]}}, lstm_epochs=3, lstm_patience=2,
                       shap_samples=8, shap_background=8)
-    base = dict(models=(model,), repeats=3, cv=cv, chunk_keys=("time_group",))
+    base = dict(models=(model,), repeats=3, cv=cv)
     base.update(kw)
     return StudyConfig(**base)
 
@@ -353,7 +385,7 @@ def _study_job(spark, data_dir, model, cfg=None, out_dir=None) -> DataFrame:
 
 
 def ridge_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
-    """Whole ridge study; returns the performance table (other tables are in the run folder)."""
+    """Whole ridge study; returns the performance table.  All tables are written to the study's folder."""
     return _study_job(spark, data_dir, "ridge", cfg, out_dir)
 
 
@@ -430,15 +462,51 @@ def shapley_importance(spark: SparkSession, data_dir: str, cfg: StudyConfig | No
 
 
 def study_restart(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None,
-                  stop_after: int = 2) -> DataFrame:
-    """Interrupt a study after ``stop_after`` chunks, resume it, and return its metrics.
+                  stop_after: int = 1) -> DataFrame:
+    """Interrupt a study after ``stop_after`` waves, resume it, and return its metrics.
 
-    The resumed run reads the committed chunks instead of recomputing them.
+    The resumed run reads the committed units instead of computing them again.
     """
     cfg = cfg or StudyConfig()
     folder = fresh_path(spark, "study", out_dir)
     try:
-        run_study(spark, data_dir, cfg, folder=folder, max_chunks=stop_after)
+        run_study(spark, data_dir, cfg, folder=folder, max_waves=stop_after)
     except StudyStopped:
         pass
     return run_study(spark, data_dir, cfg, folder=folder)["run_metrics"]
+
+
+def study_importance(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None) -> DataFrame:
+    """Importance of every channel in every outer fit of the ridge and PLS-DA studies.
+
+    Shows how stable the informative bands are across resamples and folds: absolute
+    coefficients for ridge, variable importance in projection for PLS-DA.
+    """
+    cfg = cfg or StudyConfig(models=("ridge", "pls"), feature_sets=CVConfig().importance_feature_types)
+    return run_study(spark, data_dir, cfg, out_dir)["run_importance"].drop("run_id", "feature_type")
+
+
+def study_dim_window(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None) -> DataFrame:
+    """Ridge and PLS-DA study whose controls may be up to a week in milk away from their case.
+
+    Small tables have few healthy animals on a case's very day, so this gives them cohorts that
+    can be modelled.  Writes the matched pairs beside the result tables.
+    """
+    cfg = cfg or StudyConfig(models=("ridge", "pls"), matching="window")
+    folder = fresh_path(spark, "study", out_dir)
+    found = study_summary(run_study(spark, data_dir, cfg, folder=folder))
+    clean = cleaned(spark, data_dir, impute_values=False)[0].select("sample_id", "dim", "time_group")
+    J.pairs_within(clean, cfg.window_days, cfg.seed).write.parquet(f"{folder}/pairs")
+    return found.drop("outer_fits", "inner_rows", "importance_rows")
+
+
+def csv_study(spark: SparkSession, path: str, cfg: StudyConfig | None = None, out_dir: str | None = None) -> DataFrame:
+    """Whole ridge study of a wide CSV file, ending with its result files as CSV.
+
+    Returns the cohort, the number of fits and the mean metrics of each bucket and feature set.
+    """
+    cfg = cfg or StudyConfig()
+    folder = fresh_path(spark, "study", out_dir)
+    tables = run_study(spark, read_wide_csv(spark, path), cfg, folder=folder)
+    write_result_files(spark, result_files(tables), f"{folder}/files")
+    return study_summary(tables).drop("model")

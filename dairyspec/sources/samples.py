@@ -59,32 +59,39 @@ class SpectralLayout:
         return spark.createDataFrame([(i, w) for i, w in enumerate(self.wavenumbers)], schema)
 
 
-def read_sample_table(spark: SparkSession, data_dir: str, name: str = SAMPLE_TABLE) -> DataFrame:
-    """The wide sample table stored as Parquet in ``data_dir``."""
+def read_sample_table(spark: SparkSession, data_dir: str | DataFrame, name: str = SAMPLE_TABLE) -> DataFrame:
+    """The wide sample table stored as Parquet in ``data_dir``; a table given instead is returned as it is."""
+    if isinstance(data_dir, DataFrame):
+        return data_dir
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+WHOLE_NUMBERS = {"disease": "int", "dim": "int", "parity": "int", "cow_id": "bigint", "sample_id": "bigint"}
+MEASURED = ["disease_in", "milkweightlbs", "cells", "totalfa", "lactose", "protein", "conductivity"]
+
+
 def read_wide_csv(spark: SparkSession, path: str, label_column: str = "sample_id") -> DataFrame:
     """A headered wide CSV with ``NA`` for missing values and ``Inf`` for infinity.
 
     An unnamed first column (a row label written by pandas or R) becomes ``label_column``.
     Spectral headers (``1041.48`` or ``X1041.48``) become ``wn_`` names, so the rest of
-    the package sees one layout.
+    the package sees one layout.  The types follow from the header, so no pass over the data
+    is needed to find them; columns that the package does not know stay text.
     """
-    raw = (spark.read.option("header", True).option("nullValue", "NA")
-           .option("positiveInf", "Inf").option("negativeInf", "-Inf")
-           .option("inferSchema", True).csv(path))
-    renamed = []
-    for i, c in enumerate(raw.columns):
+    reader = (spark.read.option("header", True).option("nullValue", "NA")
+              .option("positiveInf", "Inf").option("negativeInf", "-Inf"))
+    fields, renamed = [], []
+    for i, c in enumerate(reader.csv(path).columns):
         stem = c[1:] if c.startswith("X") else c
-        if i == 0 and (c.startswith("_c") or c in ("", "index", "Unnamed: 0")):
-            renamed.append(F.col(f"`{c}`").cast("bigint").alias(label_column))
-        elif stem.replace(".", "", 1).isdigit():
-            w = float(stem)
-            renamed.append(F.col(f"`{c}`").cast("double").alias("wn_" + f"{w:.2f}".replace(".", "_")))
-        else:
-            renamed.append(F.col(f"`{c}`"))
-    return raw.select(*renamed)
+        name = label_column if i == 0 and (c.startswith("_c") or c in ("", "index", "Unnamed: 0")) else c
+        if stem.replace(".", "", 1).isdigit():
+            name = "wn_" + f"{float(stem):.2f}".replace(".", "_")
+        # Whole numbers may be written as 2.0, so all numbers but the labels are read as doubles.
+        number = name.startswith("wn_") or name in MEASURED or name in WHOLE_NUMBERS
+        kind = "bigint" if name in (label_column, "cow_id") else "double" if number else "timestamp_ntz" if name == "test_time" else "string"
+        fields.append(f"c{i} {kind}")
+        renamed.append(f"cast(c{i} as {WHOLE_NUMBERS.get(name, kind)}) as `{name}`")
+    return reader.schema(", ".join(fields)).csv(path).selectExpr(*renamed)
 
 
 def pack_spectrum(df: DataFrame, layout: SpectralLayout | None = None,

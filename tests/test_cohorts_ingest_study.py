@@ -1,7 +1,11 @@
 """Laws of the random cohort operators, instrument decoding round trips, and the study."""
 
 import os
+import random
+import shutil
 import struct
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -136,18 +140,23 @@ def test_stream_ingest_survives_restart(spark, scratch):
 
 
 def test_study_restart_equals_uninterrupted(spark, data_root, scratch):
-    cfg = ST.light_config("ridge", feature_sets=("spc", "my+scc"), repeats=2)
+    cfg = ST.light_config("ridge", feature_sets=("spc", "my+scc"), repeats=2, wave_units=7)
     full = ST.run_study(spark, f"{data_root}/sf0.1", cfg, folder=os.path.join(scratch, "full"))
     part = os.path.join(scratch, "part")
     with pytest.raises(ST.StudyStopped):
-        ST.run_study(spark, f"{data_root}/sf0.1", cfg, folder=part, max_chunks=3)
-    # Made up for the test: the job died while writing its fourth chunk.
-    attempts = {base: {os.path.relpath(d, base) for d, _, _ in os.walk(base) if d.endswith("attempt-1")}
-                for base in (part, os.path.join(scratch, "full"))}
-    assert len(attempts[part]) == 3
-    open_chunk = min(attempts[os.path.join(scratch, "full")] - attempts[part])
-    os.makedirs(os.path.join(part, open_chunk, "_temporary"))
+        ST.run_study(spark, f"{data_root}/sf0.1", cfg, folder=part, max_waves=2)
+    log = os.path.join(part, "records", "log")
+    before = sorted(map(tuple, spark.read.parquet(log).collect()))
+    assert len(before) == 14
+    # Made up for the test: the job died after it wrote its third wave and before it logged it.
+    waves = os.path.join(part, "records", "waves")
+    shutil.copytree(os.path.join(waves, before[0][-1]), os.path.join(waves, "died"))
+    with pytest.raises(ValueError, match="repeats"):
+        ST.run_study(spark, f"{data_root}/sf0.1", replace(cfg, repeats=3), folder=part)
     resumed = ST.run_study(spark, f"{data_root}/sf0.1", cfg, folder=part)
+    # Finished units keep their wave, and every unit is logged once.
+    after = sorted(map(tuple, spark.read.parquet(log).collect()))
+    assert set(before) < set(after) and len({row[:-1] for row in after}) == len(after)
     for name in ("run_metrics", "run_holdout_scores", "run_best_params"):
         a = sorted(map(tuple, full[name].collect()))
         b = sorted(map(tuple, resumed[name].collect()))
@@ -158,6 +167,42 @@ def test_study_restart_equals_uninterrupted(spark, data_root, scratch):
     assert near and max(near) > 0.6
 
 
+def _most_pairs(cases, healthy, days):
+    """Size of a largest matching, by augmenting paths."""
+    partner = {}
+
+    def place(case, seen):
+        for i, day in enumerate(healthy):
+            if abs(day - cases[case]) <= days and i not in seen:
+                seen.add(i)
+                if i not in partner or place(partner[i], seen):
+                    partner[i] = case
+                    return True
+        return False
+
+    return sum(place(case, set()) for case in range(len(cases)))
+
+
+def test_day_matching_is_as_large_as_it_can_be(spark):
+    rng = random.Random(4)
+    for _ in range(200):
+        cases, healthy = ([rng.randint(1, 60) for _ in range(rng.randint(0, 14))] for _ in range(2))
+        found = J.day_matches(Counter(cases), Counter(healthy), 7)
+        assert all(abs(a - b) <= 7 for a, b, *_ in found)
+        assert sum(n for _, _, n, *_ in found) == _most_pairs(cases, healthy, 7)
+    rows = [(i, rng.choice([None, *range(1, 50)]), rng.choice(["healthy", "healthy", "1", ">10"])) for i in range(120)]
+    clean = spark.createDataFrame(rows, "sample_id long, dim int, time_group string")
+    pairs = J.pairs_within(clean, 3, ranges=4).collect()
+    days = {i: day for i, day, _ in rows}
+    for group in ("1", ">10"):
+        here = [p for p in pairs if p.time_group == group]
+        assert len(here) == len({p.sample_id for p in here}) == len({p.control_id for p in here}) == _most_pairs(
+            [d for _, d, g in rows if g == group and d], [d for _, d, g in rows if g == "healthy" and d], 3)
+        assert all(abs(days[p.sample_id] - days[p.control_id]) <= 3 for p in here)
+    cohort = J.matched_cohorts_within(clean, 3)
+    assert cohort.count() == len(pairs) + sum(g != "healthy" for _, _, g in rows)
+
+
 def test_permutation_null_keeps_class_counts(spark, data_root):
     cfg = ST.light_config("pls", permutations=4, feature_sets=("spc",), repeats=1)
     out = ST.run_study(spark, f"{data_root}/sf0.1", cfg)
