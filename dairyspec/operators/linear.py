@@ -154,6 +154,57 @@ def vip(W: np.ndarray, q: np.ndarray, tau: np.ndarray) -> np.ndarray:
     return np.sqrt(p * (W ** 2 @ s) / s.sum())
 
 
+MIDDLE = 0.5  # row-scaled features lie in [0, 1]; sums are taken about the middle
+SALTS = 32
+
+
+def packed_sums(rows: DataFrame, keys: list[str], features: str = "features") -> DataFrame:
+    """(keys, n, sums) per group: Σx, then the upper triangle of Σxxᵀ, in one array.
+
+    Sums add and subtract, so the moments of any union of groups, or of all rows but a group,
+    follow from them.  Each task sends one array per group, and they are merged in two steps, so
+    that a group met by every task does not gather all of its arrays in one.
+    """
+    types = dict(rows.dtypes)
+    schema = ", ".join([*[f"{k} {types[k]}" for k in keys], "salt int", "n long", "sums array<double>"])
+
+    def partial(batches):
+        held: dict = {}
+        for table in batches:
+            for key, part in table.groupby(keys, sort=False, dropna=False):
+                x = np.vstack(part[features].to_numpy()).astype(float) - MIDDLE
+                sums = np.concatenate([x.sum(axis=0), (x.T @ x)[_upper_index(x.shape[1])]])
+                n, before = held.get(key, (0, 0.0))
+                held[key] = n + len(x), before + sums
+        for at, (key, (n, sums)) in enumerate(held.items()):
+            salt = int(abs(sums[0]) * 1e6 + n + at) % SALTS
+            yield pd.DataFrame([[*key, salt, n, sums.tolist()]], columns=[f.split()[0] for f in schema.split(", ")])
+
+    def merged(table: DataFrame, by: list[str]) -> DataFrame:
+        def add(part: pd.DataFrame) -> pd.DataFrame:
+            out = part.iloc[:1].copy()
+            out["n"], out["sums"] = int(part["n"].sum()), [np.sum(np.vstack(part["sums"].to_numpy()), axis=0).tolist()]
+            return out
+
+        return table.groupBy(*by).applyInPandas(add, schema)
+
+    return merged(merged(rows.select(*keys, features).mapInPandas(partial, schema), [*keys, "salt"]), keys).drop("salt")
+
+
+def ridge_from_sums(case: tuple, control: tuple, alpha: float = 1.0) -> tuple[np.ndarray, float] | None:
+    """Ridge coefficients and intercept on ±1 labels from the (n, sums) of both classes; None if one is empty."""
+    if case[0] <= 0 or control[0] <= 0:
+        return None
+    n, sums = case[0] + control[0], np.asarray(case[1]) + np.asarray(control[1])
+    p = int((np.sqrt(9 + 8 * len(sums)) - 3) / 2 + 0.5)
+    total, level = sums[:p], (case[0] - control[0]) / n
+    cross = np.zeros((p, p))
+    cross[_upper_index(p)] = sums[p:]
+    cross = cross + np.triu(cross, 1).T - np.outer(total, total) / n
+    cxy = np.asarray(case[1])[:p] - np.asarray(control[1])[:p] - level * total
+    return ridge_solve(n, MIDDLE + total / n, cross, cxy, level, alpha)
+
+
 FIT_SCHEMA = T.StructType([
     T.StructField("time_group", T.StringType()), T.StructField("rows", T.LongType()),
     T.StructField("coef", T.ArrayType(T.DoubleType())), T.StructField("intercept", T.DoubleType()),

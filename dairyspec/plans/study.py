@@ -304,13 +304,14 @@ def _null_tables(spark: SparkSession, kept: DataFrame, member_feats: DataFrame,
 
 
 def run_study(spark: SparkSession, data, cfg: StudyConfig, out_dir: str | None = None,
-              folder: str | None = None, max_waves: int | None = None) -> dict[str, DataFrame]:
+              folder: str | None = None, max_waves: int | None = None, observed: bool = True) -> dict[str, DataFrame]:
     """Run (or resume, when ``folder`` holds an earlier run) a whole study.
 
     ``data`` is the folder of the sample table, or the wide table itself.  Returns the run
     tables, the performance table, the best-parameter summary, the cohorts with the reason why
     one was skipped and, with permutations, the null metrics and p-values.  Each is written to
-    a folder of its own under the study's and read back from there.
+    a folder of its own under the study's and read back from there.  Without ``observed``, only
+    the cohorts and the null metrics are made.
     """
     folder = folder or fresh_path(spark, "study", out_dir)
     settings = {k: v for k, v in asdict(cfg).items() if k != "wave_units"}
@@ -321,12 +322,7 @@ def run_study(spark: SparkSession, data, cfg: StudyConfig, out_dir: str | None =
     kept = materialize(kept)
     feats, layout = sample_features(spark, data, kept, clean)
     member_feats = cohort_features(kept, feats)
-    draws = J.balanced_resamples(kept, cfg.repeats, seed=cfg.seed)
     grid = experiment_grid(spark, cfg)
-    inputs = StudyInputs.of(draws, member_feats, grid, "repeat")
-    records = run_records(spark, inputs, cfg, folder + "/records", "repeat", True, max_waves)
-    if records is None:  # no cohort kept: every table is empty, with its schema
-        records = spark.createDataFrame([], OUT_SCHEMA)
     results = f"{folder}/results/{uuid.uuid4().hex}"
 
     def written(name: str, table: DataFrame) -> DataFrame:
@@ -335,14 +331,23 @@ def run_study(spark: SparkSession, data, cfg: StudyConfig, out_dir: str | None =
 
     out = {"cohorts": written("cohorts", gate.coalesce(1))}
     out["skipped"] = out["cohorts"].filter(~F.col("kept")).select("time_group", "reason")
+    if cfg.permutations > 0:
+        out["run_null_metrics"] = written(
+            "run_null_metrics", _null_tables(spark, kept, member_feats, grid, cfg, folder, max_waves))
+    if not observed:
+        return out
+    draws = J.balanced_resamples(kept, cfg.repeats, seed=cfg.seed)
+    inputs = StudyInputs.of(draws, member_feats, grid, "repeat")
+    records = run_records(spark, inputs, cfg, folder + "/records", "repeat", True, max_waves)
+    if records is None:  # no cohort kept: every table is empty, with its schema
+        records = spark.createDataFrame([], OUT_SCHEMA)
     for name, table in result_tables(records, cfg, layout).items():
         out[name] = written(name, table)
     keys = ["run_id", "model", "time_group", "feature_type"]
     out["performance"] = written("performance", M.performance_table(out["run_metrics"], keys))
     out["best_summary"] = written("best_summary", M.best_parameter_summary(out["run_best_params"]))
     if cfg.permutations > 0:
-        null = written("run_null_metrics", _null_tables(spark, kept, member_feats, grid, cfg, folder, max_waves))
-        out["run_null_metrics"] = null
+        null = out["run_null_metrics"]
         obs = out["run_metrics"].filter(F.col("phase") == "outer")
         last = obs.groupBy(*keys).agg(F.max("repeat").alias("repeat"))
         obs_long = M.metrics_long(obs.join(last, [*keys, "repeat"]), keys).withColumnRenamed("value", "observed")
@@ -428,7 +433,7 @@ def permutation_null(spark: SparkSession, data_dir: str, cfg: StudyConfig | None
                      out_dir: str | None = None) -> DataFrame:
     """Four null metrics per label shuffle of one balanced cohort draw."""
     cfg = cfg or StudyConfig(permutations=PERMUTATIONS)
-    return run_study(spark, data_dir, cfg, out_dir)["run_null_metrics"]
+    return run_study(spark, data_dir, cfg, out_dir, observed=False)["run_null_metrics"]
 
 
 def nested_cv(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
@@ -500,6 +505,23 @@ def study_dim_window(spark: SparkSession, data_dir: str, cfg: StudyConfig | None
     return found.drop("outer_fits", "inner_rows", "importance_rows")
 
 
+def member_metrics(spark: SparkSession, data, cfg: StudyConfig | None = None, out_dir: str | None = None) -> DataFrame:
+    """Per-case matched ridge and PLS-DA study in which each cohort member counts once.
+
+    A member is predicted diseased if most of its held-out predictions say so.  ``silent`` are
+    the cases that are not.  Returns one row per model and bucket with the AUC of the predictions.
+    """
+    cfg = cfg or StudyConfig(models=("ridge", "pls"), matching="per_case", feature_sets=("spc",))
+    held = run_study(spark, data, cfg, out_dir)["run_holdout_scores"]
+    members = held.groupBy("model", "time_group", "sample_id", "label").agg((F.avg("prediction") > 0.5).cast("int").alias("prediction"))
+    found = members.groupBy("model", "time_group").agg(
+        F.count_if(F.col("label") == 1).alias("cases"), F.count_if((F.col("label") == 1) & (F.col("prediction") == 0)).alias("silent"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc"),
+        F.avg(F.when(F.col("label") == 1, F.col("prediction"))).alias("sen"),
+        F.avg(F.when(F.col("label") == 0, 1 - F.col("prediction"))).alias("spc"))
+    return found.select("model", "time_group", "cases", "silent", ((F.col("sen") + F.col("spc")) / 2).alias("auc"), "acc", "sen", "spc")
+
+
 def csv_study(spark: SparkSession, path: str, cfg: StudyConfig | None = None, out_dir: str | None = None) -> DataFrame:
     """Whole ridge study of a wide CSV file, ending with its result files as CSV.
 
