@@ -8,6 +8,7 @@ inside a longer detection are suppressed; of equal ones the rule with the better
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,27 @@ BASE_PHRASES = {
 }
 SPANS = "array<struct<start:int,stop:int,priority:int,label:string>>"
 
+PART = 128
+
+
+def _gathered(items: Column, start: dict[str, int], step: Callable[[Column, Column], Column], gathered: str) -> Column:
+    """``aggregate`` over ``items`` for a state of numbers and an array of spans that grows.
+
+    Each addition copies the array, so it is gathered in short parts that are joined at the end.
+    """
+    def state_of(state: Column, array: Column) -> Column:
+        return F.struct(*[state[name].alias(name) for name in start], array.alias(gathered))
+
+    def add(state: Column, part: Column) -> Column:
+        done = F.aggregate(part, state_of(state, F.array().cast(SPANS)), step)
+        return F.element_at(F.transform(F.array(done), lambda d: state_of(d, F.array_append(state[gathered], d[gathered]))), 1)
+
+    def cut(every: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(every) / PART).cast("int")), lambda k: F.slice(every, k * PART + 1, PART))
+
+    first = F.struct(*[F.lit(value).alias(name) for name, value in start.items()], F.array().cast(f"array<{SPANS}>").alias(gathered))
+    return F.aggregate(F.element_at(F.transform(F.array(items), cut), 1), first, add, lambda state: state_of(state, F.flatten(state[gathered])))
+
 
 def _spans(text: Column, pattern: Column, priority: Column, label: Column) -> Column:
     """Character spans of all matches, from the lengths of the matches and the text between them."""
@@ -36,8 +58,7 @@ def _spans(text: Column, pattern: Column, priority: Column, label: Column) -> Co
         return F.when(piece["run"].isNull(), state).otherwise(
             F.struct(stop.alias("at"), F.array_append(state["spans"], span).alias("spans")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+    return _gathered(pieces, {"at": 0}, step, "spans")["spans"]
 
 
 def _resolve(spans: Column) -> Column:
@@ -54,8 +75,7 @@ def _resolve(spans: Column) -> Column:
         return F.when(stop <= state["reach"], state).otherwise(F.struct(
             stop.alias("reach"), covered.alias("covered"), F.array_append(state["kept"], span).alias("kept")))
 
-    start = F.struct(F.lit(0).alias("reach"), F.lit(0).alias("covered"), F.array().cast(SPANS).alias("kept"))
-    return F.aggregate(longest_first, start, step)
+    return _gathered(longest_first, {"reach": 0, "covered": 0}, step, "kept")
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -91,16 +111,20 @@ def license_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     (with those of the rules; both sorted and joined by commas) and ``score``, the share of the
     text that licence statements cover.  Documents without any have zeros, nulls and empty labels.
     """
-    words_before = F.transform("base", lambda s: F.length(F.regexp_replace(
-        F.substring("normalized", F.lit(1), s["start"]), "[^ ]+", "")).cast("long") - 1)
+    starts = F.transform("base", lambda s: s["start"])
+
+    def words_before(start: Column) -> Column:
+        """Blanks up to a place, less the leading one.  Only asked of two places: each reads the text up to there."""
+        return (start - F.length(F.translate(F.substring("normalized", F.lit(1), start), " ", ""))).cast("long") - 1
+
     base_labels = F.coalesce(F.array_distinct(F.transform("base", lambda s: s["label"])), F.array().cast("array<string>"))
     labels = F.coalesce(F.transform("found.kept", lambda s: s["label"]), F.array().cast("array<string>"))
     return (
         find_licenses(docs, id_col, text_col)
-        .withColumn("starts", words_before)
+        .withColumn("starts", starts)
         .select("doc_id", F.size("words").cast("long").alias("n_words"),
                 F.coalesce(F.size("base"), F.lit(0)).cast("long").alias("n_base"),
-                F.array_min("starts").alias("first_word"), F.array_max("starts").alias("last_word"),
+                words_before(F.array_min("starts")).alias("first_word"), words_before(F.array_max("starts")).alias("last_word"),
                 F.array_join(F.sort_array(base_labels), ",").alias("base_labels"),
                 F.array_join(F.sort_array(F.array_union(base_labels, labels)), ",").alias("labels"),
                 F.coalesce(F.col("found.covered") / F.length("normalized"), F.lit(0.0)).alias("score")))

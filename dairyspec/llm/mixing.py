@@ -97,13 +97,18 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share
 
     A document that the mix repeats has a row for each epoch.  The document at a source's cut
     keeps only the words that still fit.  Documents of which nothing is taken are left out.  Rows
-    are told apart by a number of their own, so their ids may be null or repeated.
+    are told apart by a number of their own, so their ids may be null or repeated.  Other columns
+    may have any name; those called ``epoch`` or ``words`` give way to the mix's.
     """
-    rows = materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
-    taken = mix_sources(rows, weights, share, max_epochs, row_col=ROW).where("taken > 0").select(ROW, "size", "taken")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    rows = materialize(docs.select(whole, F.monotonically_increasing_id().alias(ROW)), "numbered_documents")
+    sized = rows.select(ROW, "doc.doc_id", "doc.text", "doc.source")
+    taken = mix_sources(sized, weights, share, max_epochs, row_col=ROW).where("taken > 0").select(ROW, "size", "taken")
     uses = taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))) \
         .select(ROW, F.col("size").alias("full_size"), "epoch",
                 F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size")).alias("words"))
-    first_words = F.array_join(F.slice(words_between(F.col("text"), SPACES), F.lit(1), F.col("words").cast("int")), " ")
-    return rows.join(uses, ROW).withColumn(
-        "text", F.when(F.col("words") < F.col("full_size"), first_words).otherwise(F.col("text"))).select(*docs.columns, "epoch", "words")
+    text = F.col("doc")["text"]
+    first_words = F.array_join(F.slice(words_between(text, SPACES), F.lit(1), F.col("words").cast("int")), " ")
+    cut = F.when(F.col("words") < F.col("full_size"), first_words).otherwise(text)
+    return rows.join(uses, ROW).select(
+        *[(cut if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns if c not in ("epoch", "words")], "epoch", "words")

@@ -168,3 +168,17 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         assert 0.6 * before < kept.count() <= before, name
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.count() > 0 and {"doc_id", "text", "epoch", "words"} <= set(mixed.columns)
+
+
+def test_other_columns_may_have_any_name_and_type(spark, documents):
+    # Made up for the test: columns named like the ones used inside, a map, and a row that occurs twice.
+    rows = [(1, "same row"), (1, "same row"), (2, "other text"), (None, None)]
+    names = ["words", "epoch", "full_size", "mixed_row", "text_key", "row", "doc", "size"]
+    docs = documents(rows).selectExpr("doc_id", "text", "lang", "source", *[f"concat('{n}', text) as {n}" for n in names], "map('k', doc_id) as tags")
+    kept = corpus_pipeline.drop_exact_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2]
+    mixed = mixed_documents(docs)
+    assert sorted(mixed.columns) == sorted(docs.columns)
+    found = mixed.collect()
+    assert {r.doc_id for r in found} == {1, 2} and all(r.row == f"row{r.text}" or r.words < 2 for r in found)
+    assert sum(r.words for r in found) == 9 and all(r.tags == {"k": r.doc_id} for r in found)

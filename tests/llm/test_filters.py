@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -147,3 +148,10 @@ def test_languages(spark, documents, odd_rows, data_root):
     assert all(0 <= score <= 1 for _, score in odd.values()) and odd[4][0] != "und"
     assert learn_languages(labelled.limit(0)) is None
     assert {r.lang_pred for r in identify_languages(documents([(1, "text")]), None).collect()} == {"und"}
+
+
+def test_many_license_phrases_in_one_text(documents):
+    started = time.monotonic()
+    row = license_report(documents([(1, "so it is under the mit license " * 16_000)])).first()
+    assert (row.n_base, row.first_word, row.last_word, row.base_labels) == (16_000, 3, 7 * 15_999 + 3, "mit")
+    assert time.monotonic() - started < 60
