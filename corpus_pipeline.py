@@ -4,6 +4,11 @@ Each stage takes (spark, docs, data_dir), works on all documents that the stage
 drops those it decides against.  ``run`` writes every stage's documents as Parquet under the
 shared checkpoint folder and reads them back, so a lost executor or a failed stage never costs
 more than that stage.
+
+Null and empty texts have no language, so the first stage drops them; texts of any length are
+read whole.  Of equal or near-equal documents the one with the smallest id stays, and of rows
+that also share the id the first in order of their other columns.  An empty table stays empty,
+and other columns may have any name and type.
 """
 
 from __future__ import annotations
@@ -33,11 +38,13 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -
         .where("n_kept + n_unnamed > 1").select(F.col("text_sha256").alias("text_key")), "unsettled_texts")
     if unsettled.isEmpty():
         return kept
-    keyed = kept.withColumn("text_key", exact_dedup.sha256(collapse_spaces(F.col("text"))))
-    rest = keyed.join(unsettled, "text_key", "left_anti").select(*docs.columns)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.struct(*docs.columns).alias("row"))
-    first = keyed.join(unsettled, "text_key", "left_semi").groupBy("text_key").agg(F.min(order).alias("first"))
-    return rest.unionByName(first.select("first.row.*"))
+    # The whole row travels as one value, so its other columns may have any name and type.
+    keyed = kept.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                        exact_dedup.sha256(collapse_spaces(F.col("text"))).alias("text_key"))
+    rest = keyed.join(unsettled, "text_key", "left_anti").select("row.*")
+    order = F.struct(F.col("row")["doc_id"].isNull().alias("unnamed"), F.col("row")["doc_id"].alias("id"), F.to_json("row").alias("all"))
+    first = keyed.join(unsettled, "text_key", "left_semi").groupBy("text_key").agg(F.min_by("row", order).alias("first"))
+    return rest.unionByName(first.select("first.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
