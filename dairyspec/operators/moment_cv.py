@@ -43,7 +43,7 @@ from . import metrics as M
 from .features import COVARIATE_TOKENS, feature_blocks
 from .learners import pls_grid
 from .linear import ridge_solve, vip
-from .nested_cv import LINEAR_MODELS, OUT_SCHEMA, PARAMS, CVConfig, stable_seed
+from .nested_cv import LEARNERS, OUT_SCHEMA, CVConfig, stable_seed
 from .ranges import suggest_ranges
 
 SHIFT = 0.5  # features lie in [0, 1]; sums are taken about the middle
@@ -355,7 +355,7 @@ def _records(df: DataFrame, unit: str, kind: str, **cols) -> DataFrame:
 def inner_metrics(scores: DataFrame, cfg: CVConfig, unit: str = "repeat") -> DataFrame:
     """auc, acc, sen, spc per inner fit, candidate and phase; all NULL with one class."""
     keys = [*_keys(unit), "cv_repeat", "outer_fold", "fit", "param_value", "phase"]
-    on_score = [m for m in LINEAR_MODELS if cfg.auc_on.get(m, "prediction" if m == "ridge" else "score") == "score"]
+    on_score = [m for m, learner in LEARNERS.items() if cfg.auc_on.get(m, learner.auc_on) == "score"]
     s = scores.filter(F.col("phase").isin("train", "val")).withColumn(
         "_auc_on", F.when(F.col("model").isin(*on_score), F.col("score")).otherwise(F.col("prediction").cast("double")))
     counts = M.confusion_counts(s, keys)
@@ -375,9 +375,9 @@ def nested_cv_moments(data: DataFrame, cfg: CVConfig, unit: str = "repeat", with
     branches (rows with their roles, models, scores) are written once under the
     session's checkpoint folder.
     """
-    bad = [r[0] for r in data.select("model").distinct().collect() if r[0] not in LINEAR_MODELS]
+    bad = [r[0] for r in data.select("model").distinct().collect() if r[0] not in LEARNERS]
     if bad:
-        raise ValueError(f"the moment route fits only {LINEAR_MODELS}, not {bad}")
+        raise ValueError(f"the moment route fits only {list(LEARNERS)}, not {bad}")
     keys = _keys(unit)
     feats = assemble_features(data, unit)
     if feats is None:
@@ -402,7 +402,7 @@ def nested_cv_moments(data: DataFrame, cfg: CVConfig, unit: str = "repeat", with
                                                       *[F.col(m).alias(f"train_{m}") for m in names])
     va = met.filter(F.col("phase") == "val").select(*fk, "fit", "param_value",
                                                     *[F.col(m).alias(f"val_{m}") for m in names])
-    param = F.when(F.col("model") == "ridge", F.lit(PARAMS["ridge"])).otherwise(F.lit(PARAMS["pls"]))
+    param = F.when(F.col("model") == "ridge", F.lit(LEARNERS["ridge"].param)).otherwise(F.lit(LEARNERS["pls"].param))
     inner = tr.join(va, on=[*fk, "fit", "param_value"]).withColumn("param", param)
     inner_rec = _records(inner, unit, "inner", cv_repeat=F.col("cv_repeat"), outer_fold=F.col("outer_fold"),
                          inner_fold=F.col("fit"), param=F.col("param"), param_value=F.col("param_value"),

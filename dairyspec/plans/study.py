@@ -28,10 +28,9 @@ from ..functions.buckets import CASE_BUCKETS
 from ..functions.spectral import row_minmax_expr, savgol_expr
 from ..operators import cohorts as J
 from ..operators import metrics as M
-from ..operators.label_shuffles import FITS
 from ..operators.label_shuffles import null_metrics as shuffled_null_metrics
 from ..operators.moment_cv import nested_cv_moments
-from ..operators.nested_cv import FEATURE_SETS, OUT_SCHEMA, CVConfig, nested_cv_groups, refuse_oversize
+from ..operators.nested_cv import FEATURE_SETS, OUT_SCHEMA, CVConfig, nested_cv_groups
 from ..operators.features import feature_blocks
 from ..session import fresh_path, materialize, write_and_reload
 from ..sources.samples import read_wide_csv
@@ -216,7 +215,6 @@ def run_records(spark: SparkSession, inputs, cfg: StudyConfig, folder: str, unit
 
     # One row per unit, a number that the configuration sets.
     todo = sizes.select(*keys, "rows").join(logged(), keys, "left_anti").orderBy(*keys).collect()
-    refuse_oversize(todo, cfg.cv)
     for number, at in enumerate(range(0, len(todo), cfg.wave_units)):
         if number == max_waves:
             raise StudyStopped(f"stopped after {number} waves")
@@ -250,7 +248,7 @@ def result_tables(records: DataFrame, cfg: StudyConfig, layout) -> dict[str, Dat
     imp = rec.filter(F.col("kind") == "importance").select(
         *fit, F.inline(F.arrays_zip(band.wavenumber_array().alias("wavenumber"), F.col("importance").alias("importance"))))
     pooled = M.pooled_outer_metrics(hold, KEYS)
-    score_models = [m for m in cfg.models if cfg.cv.auc_on.get(m, "prediction" if m in ("ridge", "rf") else "score")
+    score_models = [m for m in cfg.models if cfg.cv.auc_on.get(m, "prediction" if m == "ridge" else "score")
                     == "score"]
     outer = pooled.select(*KEYS, F.lit("outer").alias("phase"),
                           F.when(F.col("model").isin(*score_models), F.col("auc_score"))
@@ -269,7 +267,7 @@ def null_metrics(records: DataFrame, cfg: StudyConfig) -> DataFrame:
     keys = ["run_id", "model", "time_group", "feature_type", "permutation"]
     hold = rec.filter(F.col("kind") == "holdout")
     pooled = M.pooled_outer_metrics(hold, keys)
-    score_models = [m for m in cfg.models if cfg.cv.auc_on.get(m, "prediction" if m in ("ridge", "rf") else "score")
+    score_models = [m for m in cfg.models if cfg.cv.auc_on.get(m, "prediction" if m == "ridge" else "score")
                     == "score"]
     auc = F.when(F.col("model").isin(*score_models), F.col("auc_score")).otherwise(F.col("auc_prediction"))
     return pooled.select(*keys, auc.alias("null_auc"), F.col("acc").alias("null_acc"), F.col("sen").alias("null_sen"),
@@ -281,7 +279,7 @@ def _null_tables(spark: SparkSession, kept: DataFrame, member_feats: DataFrame,
     """Null metrics of every label shuffle of one balanced draw per cohort.
 
     Cohorts that fit in a task are decomposed once for all shuffles (``label_shuffles``).  The
-    others, and models that need every fit, run each shuffle as a unit of its own.
+    others run each shuffle as a unit of its own.
     """
     one = materialize(J.balanced_resamples(kept, 1, seed=cfg.seed + 1).drop("repeat"), "shuffled_members")
     shuffles = J.permute_labels(one, cfg.permutations, seed=cfg.seed + 2)
@@ -290,16 +288,14 @@ def _null_tables(spark: SparkSession, kept: DataFrame, member_feats: DataFrame,
     labels = shuffles.join(F.broadcast(small), "time_group").groupBy("time_group", "sample_id").agg(
         F.array_sort(F.collect_list(F.struct("permutation", "label"))).alias("drawn"))
     rows = _with_block(labels.withColumn("labels", F.col("drawn.label")).drop("drawn").join(member_feats, ["time_group", "sample_id"])
-                       .crossJoin(F.broadcast(grid.where(F.col("model").isin(*FITS)))))
+                       .crossJoin(F.broadcast(grid)))
     found = shuffled_null_metrics(rows, cfg.cv, max(1, grid.count() * len(cfg.buckets)))
     found = materialize(found, "null_metrics").select(F.lit(cfg.run_id).cast("long").alias("run_id"), "*")
     rest = shuffles.join(F.broadcast(small), "time_group", "left_anti")
-    others = [m for m in cfg.models if m not in FITS]
-    for members, experiments in ((rest, grid.where(F.col("model").isin(*FITS))), (shuffles, grid.where(F.col("model").isin(*others)))):
-        if not experiments.isEmpty() and not members.isEmpty():
-            records = run_records(spark, StudyInputs.of(members, member_feats, experiments, "permutation"), cfg,
-                                  f"{folder}/null_records", "permutation", False, max_waves)
-            found = found.unionByName(null_metrics(records, cfg))
+    if not rest.isEmpty():
+        records = run_records(spark, StudyInputs.of(rest, member_feats, grid, "permutation"), cfg,
+                              f"{folder}/null_records", "permutation", False, max_waves)
+        found = found.unionByName(null_metrics(records, cfg))
     return found
 
 
@@ -372,14 +368,8 @@ def study_summary(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ----------------------------------------------------------------------------- jobs
 def light_config(model: str, **kw) -> StudyConfig:
-    """A small configuration for quick runs: 3 resamples, one CV repeat, short grids."""
-    cv = CVConfig(cv_repeats=1)
-    if model == "rf":
-        cv.grids = {"rf": {"*": [10.0, 20.0]}}
-    if model == "lstm":
-        cv = CVConfig(cv_repeats=1, grids={"lstm": {"*": [4.0, 8.0]}}, lstm_epochs=3, lstm_patience=2,
-                      shap_samples=8, shap_background=8)
-    base = dict(models=(model,), repeats=3, cv=cv)
+    """A small configuration for quick runs: 3 resamples and one CV repeat."""
+    base = dict(models=(model,), repeats=3, cv=CVConfig(cv_repeats=1))
     base.update(kw)
     return StudyConfig(**base)
 
@@ -399,17 +389,6 @@ def pls_da_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = N
     return _study_job(spark, data_dir, "pls", cfg, out_dir)
 
 
-def random_forest_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None,
-                        out_dir: str | None = None):
-    """Whole random-forest study with impurity importance and tree-count tuning."""
-    return _study_job(spark, data_dir, "rf", cfg, out_dir)
-
-
-def lstm_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
-    """Whole sequence-network study with Shapley importance and unit tuning."""
-    return _study_job(spark, data_dir, "lstm", cfg, out_dir)
-
-
 def per_case_study(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None,
                    out_dir: str | None = None) -> DataFrame:
     """Ridge and PLS-DA study on per-case matched cohorts; returns the performance table.
@@ -442,30 +421,6 @@ def nested_cv(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None
     return run_study(spark, data_dir, cfg, out_dir)["run_holdout_scores"]
 
 
-def random_forest_fit(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
-    """Forest per cohort and candidate tree count, with out-of-fold (held-out) predictions."""
-    cfg = cfg or StudyConfig(models=("rf",))
-    return run_study(spark, data_dir, cfg, out_dir)["run_holdout_scores"]
-
-
-def impurity_importance(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
-    """Mean impurity decrease per wavenumber of each refitted forest (sums to one per fit)."""
-    cfg = cfg or StudyConfig(models=("rf",), feature_sets=CVConfig().importance_feature_types)
-    return run_study(spark, data_dir, cfg, out_dir)["run_importance"]
-
-
-def lstm_classifier(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
-    """Two-input recurrent network per outer fold, scoring the held-out samples."""
-    cfg = cfg or StudyConfig(models=("lstm",))
-    return run_study(spark, data_dir, cfg, out_dir)["run_holdout_scores"]
-
-
-def shapley_importance(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None):
-    """Mean |kernel SHAP| per channel of each refitted sequence network over its training rows."""
-    cfg = cfg or StudyConfig(models=("lstm",), feature_sets=CVConfig().importance_feature_types)
-    return run_study(spark, data_dir, cfg, out_dir)["run_importance"]
-
-
 def study_restart(spark: SparkSession, data_dir: str, cfg: StudyConfig | None = None, out_dir: str | None = None,
                   stop_after: int = 1) -> DataFrame:
     """Interrupt a study after ``stop_after`` waves, resume it, and return its metrics.

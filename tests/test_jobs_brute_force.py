@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dairyspec.operators.linear import pls_solve
-from dairyspec.plans import export, ingest, models, reports, spectra, study
+from dairyspec.plans import export, ingest, models, reports, spectra
 
 
 def _rows_by_bucket(spark, folder):
@@ -97,11 +97,3 @@ def test_written_result_files_round_trip(spark, data_root, scratch):
     assert header.columns[:2] == ["time_group", "feature"]
     assert header.groupBy("run_id", "time_group", "feature").count().filter("count > 1").count() == 0
     assert header.filter(~F.col("time_group").startswith("t_")).count() == 0
-
-
-def test_forest_importance_sums_to_one(spark, data_root):
-    cfg = study.light_config("rf", feature_sets=("spc",), repeats=1)
-    imp = study.impurity_importance(spark, f"{data_root}/sf0.1", cfg).toPandas()
-    assert len(imp) > 0
-    sums = imp.groupby(["time_group", "repeat", "cv_repeat", "outer_fold"]).importance.sum()
-    assert np.allclose(sums, 1.0)
