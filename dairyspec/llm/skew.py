@@ -39,7 +39,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread:
     return salted(rows, hot, key, spread).drop("salts").join(copies, [key, "salt"]).drop("salt")
 
 
-def without(rows: DataFrame, dropped: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
+def without(rows: DataFrame, dropped: DataFrame, key: str | list[str], most: int = 1_000_000) -> DataFrame:
     """``rows`` whose key is not in ``dropped``; rows without a key stay.
 
     A written table of up to ``most`` dropped keys is broadcast, so that the rows need not move.
