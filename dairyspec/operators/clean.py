@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.buckets import lead_time_bucket, nan_to_null, parity_bucket, present
+from ..session import materialize
 from .ranges import RANGE, suggest_ranges, with_order_ranges
 
 IMPUTED = ["milkweightlbs", "cells"]
+UNGROUPED_PARTS = 200
 REPORT_COVARIATES = ["disease", "disease_in", "milkweightlbs", "parity", "cells", "conductivity"]
 
 
@@ -102,14 +104,17 @@ def interpolate_by_group(df: DataFrame, cols: list[str] = IMPUTED, by: str = "di
 
 def _interpolate_single(df: DataFrame, cols: list[str], by: str, order: str) -> DataFrame:
     """The same fill with one window per group (for groups that fit one task)."""
-    w = Window.partitionBy(by).orderBy(order)
+    # Rows without a group keep their values, so they need not meet in one task.
+    apart = F.when(F.col(by).isNull(), F.pmod(F.xxhash64(order), F.lit(UNGROUPED_PARTS)))
+    df_columns, df = df.columns, df.withColumn("_apart", apart)
+    w = Window.partitionBy(by, "_apart").orderBy(order)
     pos = df.withColumn("_pos", F.row_number().over(w))
 
     def point(c):
         return F.when(F.col(c).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(c).alias("v")))
 
-    upto = Window.partitionBy(by).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    downto = Window.partitionBy(by).orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy(by, "_apart").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    downto = Window.partitionBy(by, "_apart").orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, 0)
     out = pos
     for c in cols:
         prev = F.last(point(c), ignorenulls=True).over(upto)
@@ -124,13 +129,16 @@ def _interpolate_single(df: DataFrame, cols: list[str], by: str, order: str) ->
                   .when(nxt.isNull(), prev["v"])
                   .otherwise(line))
         out = out.withColumn(c, filled.cast("double"))
-    return out.select(*df.columns)
+    return out.select(*df_columns)
 
 
 def fill_group_mean(df: DataFrame, cols: list[str] = IMPUTED, by: str = "dim") -> DataFrame:
-    """Fill remaining NULLs with the mean of the same ``by`` group; NULL groups untouched."""
+    """Fill remaining NULLs with the mean of the same ``by`` group; NULL groups untouched.
+
+    The means are broadcast: groups are whole days in milk, of which a lactation has some hundred.
+    """
     means = df.filter(F.col(by).isNotNull()).groupBy(by).agg(*[F.avg(c).alias(f"_gm_{c}") for c in cols])
-    joined = df.join(means, on=by, how="left")
+    joined = df.join(F.broadcast(means), on=by, how="left")
     return joined.select(*[F.coalesce(F.col(c), F.col(f"_gm_{c}")).alias(c) if c in cols else F.col(c)
                            for c in df.columns])
 
@@ -145,8 +153,13 @@ def fill_global_mean(df: DataFrame, cols: list[str] = IMPUTED) -> DataFrame:
 
 def impute(df: DataFrame, cols: list[str] = IMPUTED, by: str = "dim", order: str = "sample_id",
            ranges: int | None = None) -> DataFrame:
-    """Interpolation within the group, then the group mean, then the column mean."""
-    return fill_global_mean(fill_group_mean(interpolate_by_group(df, cols, by, order, ranges), cols, by), cols)
+    """Interpolation within the group, then the group mean, then the column mean.
+
+    Each mean is taken over the result of the step before, so the interpolated table, which is
+    as narrow as ``df``, is written once and read again for them.
+    """
+    interpolated = materialize(interpolate_by_group(df, cols, by, order, ranges), "interpolated")
+    return fill_global_mean(fill_group_mean(interpolated, cols, by), cols)
 
 
 def complete_cases(df: DataFrame, cols: list[str]) -> DataFrame:

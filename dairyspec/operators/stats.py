@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,8 +119,8 @@ def density_profile(long: DataFrame, keys, value: str = "value", points: int = 5
 
     Bandwidth 0.9·min(sd, IQR/1.34)·n^(-1/5), with the sd alone when that minimum is 0
     (then |value| for a constant group, then 1).  Groups under two values are dropped.
-    The kernel sum runs over distinct values weighted by their counts.  The grid of
-    ``points`` rows per group is broadcast, so groups should be few (report groups).
+    The kernel sum runs over distinct values weighted by their counts.  One row
+    per group is broadcast, so groups should be few (report groups).
     """
     keys = _list(keys)
     counts = value_counts(long, keys, value)
@@ -129,16 +131,27 @@ def density_profile(long: DataFrame, keys, value: str = "value", points: int = 5
     base = F.least(F.col("sd"), F.col("iqr") / 1.34)
     base = F.when(base > 0, base).when(F.col("sd") > 0, F.col("sd")).when(F.abs("lo") > 0, F.abs("lo")).otherwise(F.lit(1.0))
     g = g.withColumn("bw", 0.9 * base * F.pow(F.col("n").cast("double"), -0.2))
-    grid = g.select(*keys, "n", "bw", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"),
-                    "lo", "hi")
-    grid = grid.withColumn("x", F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
-    # The grid holds ``points`` rows per group, a size set by the group list; broadcasting
-    # it keeps a large group's distinct values spread over all tasks.
-    joined = counts.join(F.broadcast(grid), on=keys)
-    z = (F.col("x") - F.col(value)) / F.col("bw")
-    phi = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    dens = joined.groupBy(*keys, "point", "x", "n", "bw").agg(F.sum(F.col("c") * phi).alias("_s"))
-    return dens.select(*keys, F.col("point").cast("int"), "x", (F.col("_s") / (F.col("n") * F.col("bw"))).alias("density"))
+    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
+    g = g.select(*keys, "n", "bw", "lo", step.alias("step"))
+    types = dict(counts.dtypes)
+    schema = ", ".join([*[f"`{k}` {types[k]}" for k in keys], "kernels array<double>"])
+
+    def kernel_sums(batches):
+        held: dict = {}
+        for table in batches:
+            for key, part in table.groupby(keys, sort=False, dropna=False):
+                x = part["lo"].iloc[0] + np.arange(points) * part["step"].iloc[0]
+                z = (x - part[value].to_numpy(float)[:, None]) / part["bw"].iloc[0]
+                held[key] = held.get(key, 0.0) + part["c"].to_numpy(float) @ np.exp(-0.5 * z * z)
+        for key, kernels in held.items():
+            yield pd.DataFrame([[*key, kernels.tolist()]], columns=[*keys, "kernels"])
+
+    # A task sends one vector of ``points`` sums per group, however many values it read.
+    summed = counts.join(F.broadcast(g), on=keys).select(*keys, value, "c", "bw", "lo", "step").mapInPandas(kernel_sums, schema)
+    summed = summed.select(*keys, F.posexplode("kernels").alias("at", "kernel")).groupBy(*keys, "at").agg(F.sum("kernel").alias("kernel"))
+    return summed.join(F.broadcast(g), on=keys).select(
+        *keys, (F.col("at") + 1).alias("point"), (F.col("lo") + F.col("at") * F.col("step")).alias("x"),
+        (F.col("kernel") / (F.col("n") * F.col("bw") * math.sqrt(2 * math.pi))).alias("density"))
 
 
 def pairwise_rank_sum(long: DataFrame, family, group: str, levels: list[str], value: str = "value",
@@ -157,15 +170,18 @@ def pairwise_rank_sum(long: DataFrame, family, group: str, levels: list[str], va
         *[F.count_if(F.col(group) == lv).alias(f"c{i}") for i, lv in enumerate(levels)])
     cum = running_totals(counts, family, value, [f"c{i}" for i in range(k)], ranges)
     pairs = [(a, b) for a in range(k) for b in range(a + 1, k)]
-    structs = F.array(*[F.struct(F.lit(a).alias("ia"), F.lit(b).alias("ib"),
-                                 F.col(f"c{a}").alias("ca"), F.col(f"c{b}").alias("cb"),
-                                 F.col(f"below_c{b}").alias("bb")) for a, b in pairs])
-    exploded = cum.select(*family, F.inline(structs))
-    t = (F.col("ca") + F.col("cb")).cast("double")
-    per_pair = exploded.groupBy(*family, "ia", "ib").agg(
-        F.sum("ca").alias("n_a"), F.sum("cb").alias("n_b"),
-        F.sum(F.col("ca") * (F.col("bb") + F.col("cb") / 2.0)).alias("u"),
-        F.sum(t * t * t - t).alias("ties"))
+
+    # All pairs are summed side by side, so a distinct value stays one row.
+    def u(a, b):
+        return f"sum(c{a} * (below_c{b} + c{b} / 2D))"
+
+    def ties(a, b):
+        return f"sum(pow(double(c{a} + c{b}), 3) - (c{a} + c{b}))"
+
+    sums = cum.groupBy(*family).agg(*[F.expr(f"sum(c{i})").alias(f"n{i}") for i in range(k)],
+                                    *[F.expr(e(a, b)).alias(f"{e.__name__}_{a}_{b}") for a, b in pairs for e in (u, ties)])
+    per_pair = sums.select(*family, F.expr("inline(array(" + ", ".join(
+        f"named_struct('ia', {a}, 'ib', {b}, 'n_a', n{a}, 'n_b', n{b}, 'u', u_{a}_{b}, 'ties', ties_{a}_{b})" for a, b in pairs) + "))"))
     per_pair = per_pair.filter((F.col("n_a") > 0) & (F.col("n_b") > 0))
     names = F.array(*[F.lit(lv) for lv in levels])
     tested = per_pair.select(
