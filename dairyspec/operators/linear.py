@@ -1,12 +1,10 @@
 """Linear models from distributed moments: ridge classifier and PLS-DA.
 
-Both fits need only the count, means and centred cross-products of the features and
-the label.  Moments are computed per sample group (healthy controls, each case bucket)
-in two passes: group means with a JVM aggregate, then centred cross-products summed per
-partition in Arrow batches and merged by a grouped sum.  A case-control fit then merges
-its two groups' moments exactly, so the healthy rows are read once for all buckets
-instead of once per bucket.  Each solve handles one p × p system, a size set by the
-feature count, not by the row count.
+Both fits need only the count, sums and cross-products of the features.  They are summed per
+sample group (healthy controls, each case bucket) in one pass over the rows, and the sums of a
+bucket's cases and of the controls add up to those of its fit.  The healthy rows are therefore
+read once for all buckets.  Each solve handles one p × p system, a size set by the feature
+count, not by the row count.
 """
 
 from __future__ import annotations
@@ -17,82 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MOMENT_SCHEMA = "grp string, n long, mean array<double>, cxx array<double>"
+MIDDLE = 0.5  # row-scaled features lie in [0, 1]; sums are taken about the middle
+SALTS = 32
 
 
 def _upper_index(p: int):
     return np.triu_indices(p)
 
 
-def group_moments(rows: DataFrame, group: str = "grp", features: str = "features") -> DataFrame:
-    """(grp, n, mean, cxx) per group, cxx the centred cross-product matrix (row-major p × p).
-
-    Pass one: count and per-channel means by a JVM aggregate over exploded features
-    (bounded result: groups × p).  Pass two: per task, centred cross-products of each
-    group's rows about its mean, summed over the task's Arrow batches, emitted once as
-    upper-triangle cells and summed by (group, cell).
-    """
-    spark = rows.sparkSession
-    means = (rows.select(group, F.posexplode(features).alias("pos", "v")).groupBy(group, "pos")
-             .agg(F.avg("v").alias("m"), F.count(F.lit(1)).alias("n")))
-    collected = means.collect()
-    mu: dict = {}
-    counts: dict = {}
-    for r in collected:
-        mu.setdefault(r[group], {})[r["pos"]] = r["m"]
-        counts[r[group]] = r["n"]
-    mean_vec = {g: np.array([d[i] for i in range(len(d))]) for g, d in mu.items()}
-    bc = spark.sparkContext.broadcast(mean_vec)
-
-    def partial(batches):
-        # Cross-products are carried across the task's batches and emitted once per
-        # group, so a task sends p(p+1)/2 cells per group, not per batch.
-        mv = bc.value
-        acc: dict = {}
-        for pdf in batches:
-            for g, sub in pdf.groupby(group):
-                x = np.vstack(sub[features].to_numpy()) - mv[g]
-                c = (x.T @ x)[_upper_index(x.shape[1])]
-                acc[g] = acc[g] + c if g in acc else c
-        if acc:
-            yield pd.DataFrame({"grp": np.concatenate([np.full(len(v), g, dtype=object) for g, v in acc.items()]),
-                                "cell": np.concatenate([np.arange(len(v), dtype=np.int64) for v in acc.values()]),
-                                "v": np.concatenate(list(acc.values()))})
-
-    cells = (rows.select(F.col(group).alias("grp"), features).mapInPandas(partial, "grp string, cell long, v double")
-             .groupBy("grp", "cell").agg(F.sum("v").alias("v")))
-
-    def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = pdf["grp"].iloc[0]
-        m = mv_local[g]
-        p = len(m)
-        c = np.zeros((p, p))
-        iu = _upper_index(p)
-        c[iu[0][pdf["cell"].to_numpy()], iu[1][pdf["cell"].to_numpy()]] = pdf["v"].to_numpy()
-        c = c + c.T - np.diag(np.diag(c))
-        return pd.DataFrame({"grp": [g], "n": [int(n_local[g])], "mean": [m.tolist()], "cxx": [c.ravel().tolist()]})
-
-    mv_local, n_local = mean_vec, counts
-    return cells.groupBy("grp").applyInPandas(assemble, MOMENT_SCHEMA)
-
-
-def merge_moments(parts: list[tuple[int, np.ndarray, np.ndarray, float]]):
-    """Merge (n, mean, centred cxx, label) of groups with constant labels.
-
-    Returns n, mean x, Cxx, cxy, mean y and syy of the union, exactly (pairwise update).
-    """
-    n = sum(p[0] for p in parts)
-    mean = sum(p[0] * p[1] for p in parts) / n
-    cxx = sum(p[2] for p in parts)
-    for cnt, m, _, _ in parts:
-        d = m - mean
-        cxx = cxx + cnt * np.outer(d, d)
-    ybar = sum(p[0] * p[3] for p in parts) / n
-    cxy = sum(cnt * (m - mean) * y for cnt, m, _, y in parts)
-    syy = sum(cnt * (y - ybar) ** 2 for cnt, _, _, y in parts)
-    return n, mean, cxx, cxy, ybar, syy
-
-
 def ridge_solve(n, mean, cxx, cxy, ybar, alpha: float):
     """Ridge on centred, unscaled data: β = (Cxx + αI)⁻¹ cxy, intercept ȳ - x̄ᵀβ."""
     p = len(mean)
@@ -154,12 +84,22 @@ def vip(W: np.ndarray, q: np.ndarray, tau: np.ndarray) -> np.ndarray:
     return np.sqrt(p * (W ** 2 @ s) / s.sum())
 
 
-MIDDLE = 0.5  # row-scaled features lie in [0, 1]; sums are taken about the middle
-SALTS = 32
+def add_sums(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, n, sums) with the arrays of equal keys added up, from rows of keys, salt, n and sums.
+
+    They are added in two steps, by ``salt`` first, so that no task gathers all arrays of a key.
+    """
+    def add(part: pd.DataFrame) -> pd.DataFrame:
+        out = part.iloc[:1].copy()
+        out["n"], out["sums"] = int(part["n"].sum()), [np.sum(np.vstack(part["sums"].to_numpy()), axis=0).tolist()]
+        return out
+
+    schema = parts.schema
+    return parts.groupBy(*keys, "salt").applyInPandas(add, schema).groupBy(*keys).applyInPandas(add, schema).drop("salt")
 
 
-def packed_sums(rows: DataFrame, keys: list[str], features: str = "features") -> DataFrame:
-    """(keys, n, sums) per group: Σx, then the upper triangle of Σxxᵀ, in one array.
+def packed_sums(rows: DataFrame, keys: list[str], features: str = "features", middle: float = MIDDLE) -> DataFrame:
+    """(keys, n, sums) per group: Σx about ``middle``, then the upper triangle of Σxxᵀ, in one array.
 
     Sums add and subtract, so the moments of any union of groups, or of all rows but a group,
     follow from them.  Each task sends one array per group, and they are merged in two steps, so
@@ -172,7 +112,7 @@ def packed_sums(rows: DataFrame, keys: list[str], features: str = "features") ->
         held: dict = {}
         for table in batches:
             for key, part in table.groupby(keys, sort=False, dropna=False):
-                x = np.vstack(part[features].to_numpy()).astype(float) - MIDDLE
+                x = np.vstack(part[features].to_numpy()).astype(float) - middle
                 sums = np.concatenate([x.sum(axis=0), (x.T @ x)[_upper_index(x.shape[1])]])
                 n, before = held.get(key, (0, 0.0))
                 held[key] = n + len(x), before + sums
@@ -180,29 +120,35 @@ def packed_sums(rows: DataFrame, keys: list[str], features: str = "features") ->
             salt = int(abs(sums[0]) * 1e6 + n + at) % SALTS
             yield pd.DataFrame([[*key, salt, n, sums.tolist()]], columns=[f.split()[0] for f in schema.split(", ")])
 
-    def merged(table: DataFrame, by: list[str]) -> DataFrame:
-        def add(part: pd.DataFrame) -> pd.DataFrame:
-            out = part.iloc[:1].copy()
-            out["n"], out["sums"] = int(part["n"].sum()), [np.sum(np.vstack(part["sums"].to_numpy()), axis=0).tolist()]
-            return out
+    return add_sums(rows.select(*keys, features).mapInPandas(partial, schema), keys)
+
 
-        return table.groupBy(*by).applyInPandas(add, schema)
+def square(cells: np.ndarray, p: int) -> np.ndarray:
+    """The symmetric p × p matrix whose upper triangle is ``cells``."""
+    out = np.zeros((p, p))
+    out[_upper_index(p)] = cells
+    return out + np.triu(out, 1).T
 
-    return merged(merged(rows.select(*keys, features).mapInPandas(partial, schema), [*keys, "salt"]), keys).drop("salt")
+
+def moments_from_sums(case: tuple, control: tuple, labels: tuple[float, float] = (1.0, -1.0)):
+    """n, mean x, Cxx, cxy, mean y and syy of both classes together, from their (n, sums).
+
+    ``labels`` are the values of y for cases and controls.
+    """
+    n, sums = case[0] + control[0], np.asarray(case[1]) + np.asarray(control[1])
+    p = int((np.sqrt(9 + 8 * len(sums)) - 3) / 2 + 0.5)
+    total, ybar = sums[:p], (case[0] * labels[0] + control[0] * labels[1]) / n
+    cross = square(sums[p:], p) - np.outer(total, total) / n
+    cxy = labels[0] * np.asarray(case[1])[:p] + labels[1] * np.asarray(control[1])[:p] - ybar * total
+    syy = case[0] * (labels[0] - ybar) ** 2 + control[0] * (labels[1] - ybar) ** 2
+    return n, MIDDLE + total / n, cross, cxy, ybar, syy
 
 
 def ridge_from_sums(case: tuple, control: tuple, alpha: float = 1.0) -> tuple[np.ndarray, float] | None:
     """Ridge coefficients and intercept on ±1 labels from the (n, sums) of both classes; None if one is empty."""
     if case[0] <= 0 or control[0] <= 0:
         return None
-    n, sums = case[0] + control[0], np.asarray(case[1]) + np.asarray(control[1])
-    p = int((np.sqrt(9 + 8 * len(sums)) - 3) / 2 + 0.5)
-    total, level = sums[:p], (case[0] - control[0]) / n
-    cross = np.zeros((p, p))
-    cross[_upper_index(p)] = sums[p:]
-    cross = cross + np.triu(cross, 1).T - np.outer(total, total) / n
-    cxy = np.asarray(case[1])[:p] - np.asarray(control[1])[:p] - level * total
-    return ridge_solve(n, MIDDLE + total / n, cross, cxy, level, alpha)
+    return ridge_solve(*moments_from_sums(case, control)[:5], alpha)
 
 
 FIT_SCHEMA = T.StructType([
@@ -212,38 +158,26 @@ FIT_SCHEMA = T.StructType([
 ])
 
 
-def case_control_fits(moments: DataFrame, buckets: list[str], method: str, control: str = "healthy",
+def case_control_fits(sums: DataFrame, buckets: list[str], method: str, control: str = "healthy",
                       alpha: float = 1.0, components: int = 2, labels=(1.0, -1.0)) -> DataFrame:
-    """One fit per case bucket on its cases plus all controls, from group moments.
+    """One fit per case bucket on its cases plus all controls, from the ``packed_sums`` by ``time_group``.
 
     ``labels`` gives the (case, control) label values: ±1 for ridge, 1/0 for PLS-DA.
-    The control group's moment row is joined to each bucket (a bounded copy), and each
-    bucket is solved in one task.
+    The controls' sums are one row, which meets the row of each bucket.
     """
-    spark = moments.sparkSession
-    bl = spark.createDataFrame([(b,) for b in buckets], "time_group string")
-    ctrl = moments.filter(F.col("grp") == control).crossJoin(F.broadcast(bl))
-    case = moments.filter(F.col("grp").isin(*buckets)).withColumn("time_group", F.col("grp"))
-    pairs = ctrl.unionByName(case)
-    y_case, y_ctrl = labels
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        b = pdf["time_group"].iloc[0]
-        if len(pdf) < 2:
-            return pd.DataFrame(columns=[f.name for f in FIT_SCHEMA.fields])
-        parts = []
-        for _, r in pdf.iterrows():
-            p = len(r["mean"])
-            y = y_ctrl if r["grp"] == control else y_case
-            parts.append((int(r["n"]), np.asarray(r["mean"]), np.asarray(r["cxx"]).reshape(p, p), y))
-        n, mean, cxx, cxy, ybar, syy = merge_moments(parts)
-        if method == "ridge":
-            coef, icpt = ridge_solve(n, mean, cxx, cxy, ybar, alpha)
-            v = None
-        else:
-            coef, icpt, W, q, tau = pls_solve(n, mean, cxx, cxy, ybar, syy, components)
-            v = vip(W, q, tau).tolist()
-        return pd.DataFrame({"time_group": [b], "rows": [int(n)], "coef": [coef.tolist()], "intercept": [icpt],
-                             "vip": [v]})
-
-    return pairs.groupBy("time_group").applyInPandas(fit, FIT_SCHEMA)
+    controls = sums.where(F.col("time_group") == control).select(F.col("n").alias("controls_n"), F.col("sums").alias("controls_sums"))
+    pairs = sums.where(F.col("time_group").isin(*buckets)).join(F.broadcast(controls), F.lit(True))
+
+    def fit(batches):
+        for table in batches:
+            for r in table.itertuples():
+                n, mean, cxx, cxy, ybar, syy = moments_from_sums((r.n, r.sums), (r.controls_n, r.controls_sums), labels)
+                if method == "ridge":
+                    (coef, icpt), v = ridge_solve(n, mean, cxx, cxy, ybar, alpha), None
+                else:
+                    coef, icpt, W, q, tau = pls_solve(n, mean, cxx, cxy, ybar, syy, components)
+                    v = vip(W, q, tau).tolist()
+                yield pd.DataFrame({"time_group": [r.time_group], "rows": [int(n)], "coef": [coef.tolist()],
+                                    "intercept": [icpt], "vip": [v]})
+
+    return pairs.mapInPandas(fit, FIT_SCHEMA)

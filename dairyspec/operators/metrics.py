@@ -233,3 +233,32 @@ def valid_folds(scores: DataFrame, fit_keys=FIT_KEYS, fold: str = "outer_fold")
                    (F.col("_neg") - F.col("test_neg")).cast("long").alias("train_neg"))
     return out.withColumn("valid", (F.col("test_pos") > 0) & (F.col("test_neg") > 0) & (F.col("train_pos") > 0)
                           & (F.col("train_neg") > 0))
+
+
+def alarm_thresholds(scores: DataFrame, keys: list[str], max_false_pct: tuple[int, ...] = (1, 5, 10),
+                     ranges: int | None = None) -> DataFrame:
+    """The score from which to raise an alarm, for each share of false alarms that is put up with.
+
+    Of the scores whose false alarms stay within ``max_false_pct`` percent of the controls, the one
+    that catches most cases; of equal catches, the highest.  Rows without a score don't count.
+    ``threshold`` is NULL if none catches a case, and all results are NULL without cases or controls.
+    """
+    scored = F.col("score").isNotNull() & ~F.isnan("score")
+    labels = [F.count_if(scored & (F.col("label") == v)).alias(c) for v, c in ((1, "cases"), (0, "controls"))]
+    totals = scores.groupBy(*keys).agg(*labels)
+    below = running_totals(scores.where(scored).groupBy(*keys, "score").agg(*labels), keys, "score", ["cases", "controls"], ranges)
+    alarms = below.drop("cases", "controls").join(totals, keys).select(
+        *keys, "score", "controls", (F.col("cases") - F.col("below_cases")).alias("caught"),
+        (F.col("controls") - F.col("below_controls")).alias("false_alarms"))
+    best = alarms.where("caught > 0").groupBy(*keys).agg(*[
+        F.max(F.when(100 * F.col("false_alarms") <= pct * F.col("controls"), F.struct("caught", "score", "false_alarms"))).alias(f"best_{pct}")
+        for pct in max_false_pct])
+    each = F.inline(F.array(*[F.struct(F.lit(pct).alias("max_false_pct"), F.col(f"best_{pct}").alias("best")) for pct in max_false_pct]))
+    known = (F.col("cases") > 0) & (F.col("controls") > 0)
+
+    def count(name):
+        return F.when(known, F.coalesce(F.col(f"best.{name}"), F.lit(0))).cast("long")
+
+    return totals.join(best, keys, "left").select(*keys, "cases", "controls", each).select(
+        *keys, "max_false_pct", "cases", "controls", F.when(known, F.col("best.score")).alias("threshold"),
+        count("caught").alias("caught"), count("false_alarms").alias("false_alarms"), (count("caught") / F.col("cases")).alias("sensitivity"))

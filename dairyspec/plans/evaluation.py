@@ -110,3 +110,8 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outer folds whose test or training part lacks a class."""
     return M.valid_folds(read_result(spark, data_dir, "run_holdout_scores"))
+
+
+def alarm_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored study, the alarm scores that keep false alarms within 1, 5 and 10 percent."""
+    return M.alarm_thresholds(read_result(spark, data_dir, "run_holdout_scores"), ["run_id", "model", "time_group", "feature_type"])

@@ -33,9 +33,9 @@ def spectral_rows(spark: SparkSession, data_dir: str, preset: str = "original",
 def _fits(spark, data_dir, method: str, **kw):
     rows, band = spectral_rows(spark, data_dir)
     rows = materialize(rows)
-    moments = L.group_moments(rows.withColumnRenamed("time_group", "grp"), "grp", "features")
+    sums = L.packed_sums(rows, ["time_group"])
     labels = (1.0, -1.0) if method == "ridge" else (1.0, 0.0)
-    fits = L.case_control_fits(moments, CASE_BUCKETS, method, labels=labels, **kw)
+    fits = L.case_control_fits(sums, CASE_BUCKETS, method, labels=labels, **kw)
     return rows, band, fits
 
 
@@ -56,16 +56,15 @@ def coefficient_importance(spark: SparkSession, data_dir: str, alpha: float = 1.
 def pls_da_fit(spark: SparkSession, data_dir: str, components: int = 2) -> DataFrame:
     """Two-component PLS-DA per bucket, with every used sample's continuous score."""
     rows, _, fits = _fits(spark, data_dir, "pls", components=components)
-    bl = spark.createDataFrame([(b,) for b in CASE_BUCKETS], "bucket string")
-    healthy = rows.filter(F.col("time_group") == "healthy").crossJoin(F.broadcast(bl)).select(
-        F.col("bucket").alias("time_group"), "sample_id", F.lit(0).alias("label"), "features")
-    cases = rows.filter(F.col("time_group") != "healthy").select("time_group", "sample_id", F.lit(1).alias("label"),
-                                                                 "features")
-    members = healthy.unionByName(cases)
-    scored = members.join(F.broadcast(fits.select("time_group", "coef", "intercept")), on="time_group")
-    return scored.select("time_group", "sample_id", "label",
-                         (F.col("intercept") + dot_expr(F.col("features"), F.col("coef"))).alias("score"),
-                         "intercept", "coef")
+    # One row holds all models, at most one per bucket.  A healthy row is scored by each of them, a case by its bucket's.
+    models = fits.agg(F.collect_list(F.struct("time_group", "coef", "intercept")).alias("models"))
+    used = F.filter("models", lambda m: (F.col("time_group") == "healthy") | (m["time_group"] == F.col("time_group")))
+    return rows.join(F.broadcast(models), F.lit(True)).select(
+        "sample_id", (F.col("time_group") != "healthy").cast("int").alias("label"),
+        F.inline(F.transform(used, lambda m: F.struct(
+            m["time_group"].alias("time_group"), (m["intercept"] + dot_expr(F.col("features"), m["coef"])).alias("score"),
+            m["intercept"].alias("intercept"), m["coef"].alias("coef"))))).select(
+        "time_group", "sample_id", "label", "score", "intercept", "coef")
 
 
 def vip_scores(spark: SparkSession, data_dir: str, components: int = 2) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.buckets import parity_bucket
 from ..functions.spectral import first_difference_expr, row_minmax_expr, savgol_expr, second_difference_expr
 from ..operators import features as X
+from ..operators.adjusted import adjusted_scan
+from ..operators.outliers import spectral_outliers as find_outliers
 from ..session import materialize
 from .samples import cleaned, samples
 
@@ -98,3 +100,15 @@ def spectrum_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     long = X.spectrum_long(df, layout)
     return X.spectrum_wide(long, wavenumbers=list(layout.wavenumbers))
 
+
+def spectral_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose spectrum doesn't look like milk, to be looked at before they enter a study."""
+    df, layout = samples(spark, data_dir)
+    return find_outliers(df.select("sample_id", layout.band("original").array().alias("spectrum")))
+
+
+def adjusted_spectrum_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cases differ from healthy animals of the same herd, parity and days in milk, per lead time."""
+    clean, layout = cleaned(spark, data_dir, bands=("all",), keep=["herd_code"], impute_values=False)
+    rows = clean.where("dim is not null and time_group is not null").withColumnRenamed("band_all", "spectrum")
+    return adjusted_scan(rows, list(layout.wavenumbers))
