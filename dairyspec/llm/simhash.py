@@ -138,12 +138,14 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     homes = materialize(prints.mapInArrow(_homes, "fingerprint long, copies long, anchor long"), "home_anchors")
     first = homes.groupBy("anchor").agg(F.max(F.struct("copies", "fingerprint"))["fingerprint"].alias("lead"))
     led = materialize(
-        homes.join(first, "anchor").groupBy("fingerprint").agg(
+        homes.join(first.hint("merge"), "anchor").groupBy("fingerprint").agg(
             F.max(F.when(_apart("fingerprint", "lead") <= max_distance, F.col("lead"))).alias("lead"))
         .select("fingerprint", F.coalesce("lead", "fingerprint").alias("leader")), "led_fingerprints")
-    near = led.mapInArrow(_copies, "near long, near_leader long, anchor long")
+    # The optimizer takes the copies for as small as the fingerprints that they are made from, and
+    # would send all of them through the driver to broadcast them.
+    near = led.mapInArrow(_copies, "near long, near_leader long, anchor long").hint("merge")
     across = (
-        homes.join(led, "fingerprint").join(near, "anchor")
+        homes.join(led.hint("merge"), "fingerprint").join(near, "anchor")
         .where((F.col("leader") != F.col("near_leader")) & (F.col("fingerprint") != F.col("near"))
                & (_apart("fingerprint", "near") <= max_distance))
         .select(F.col("fingerprint").alias("src"), F.col("near").alias("dst")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dairyspec.llm.components import connected_components
 from dairyspec.llm.exact_dedup import find_exact_duplicates
 from dairyspec.llm.line_dedup import find_repeated_lines, remove_repeated_lines, removed_lines
-from dairyspec.llm.simhash import near_duplicates
+from dairyspec.llm.simhash import link_fingerprints, near_duplicates
 
 
 def _squeeze(text):
@@ -133,3 +133,9 @@ def test_repeated_lines_of_odd_rows(documents, odd_rows):
     found = removed_lines(documents(odd_rows)).collect()
     assert len(found) == len(odd_rows)
     assert {r.n_lines for r in found if r.doc_id in (None, 0, 1, 2)} == {0}
+
+
+def test_fingerprint_copies_are_never_broadcast(spark):
+    prints = spark.range(200).selectExpr("xxhash64(id) as fingerprint", "1L as copies")
+    plan = link_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Broadcast" not in plan
