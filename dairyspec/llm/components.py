@@ -13,7 +13,7 @@ SALTS = 16
 def _with_minimum(links: DataFrame, minima: DataFrame) -> DataFrame:
     """Links ``(a, b)`` with the minimum of ``a``; a much-linked ``a`` is spread over salts."""
     copies = minima.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return links.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")).join(copies, ["a", "salt"]).drop("salt")
+    return links.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")).join(copies.hint("merge"), ["a", "salt"]).drop("salt")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
