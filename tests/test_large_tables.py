@@ -5,11 +5,24 @@ import datetime
 import pytest
 
 from dairyspec.plans.streaming import stream_instrument_ingest
+from dairyspec.streaming.ingest import RECORD, attached_stream
 
 LISTING = "path string, modification_time timestamp, length long, content binary"
 DAMAGED = b"\0\0"  # a broken upload, made up for these tests
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_records_are_not_broadcast_to_arriving_files(spark):
+    files = spark.createDataFrame([("/a.JM006 1.spc", datetime.datetime(2024, 1, 1), 2, DAMAGED)], LISTING)
+    samples = spark.range(3).selectExpr("concat('JM006 ', id) as vial", "timestamp_seconds(id) as test_time", *[f"1 as {c}" for c in RECORD])
+    found = attached_stream(files, samples)
+    assert "Broadcast" not in _plan(found)
+    assert [(r.path, r.error) for r in found.collect()] == [("/a.JM006 1.spc", "version")]
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_a_listing_of_several_files_is_streamed_whole(spark, tmp_path, parts):
     rows = [(f"/{i}.spc", datetime.datetime(2024, 1, 1), 2, DAMAGED) for i in range(9)]
