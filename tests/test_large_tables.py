@@ -2,9 +2,11 @@
 
 import datetime
 
+import pandas as pd
 import pytest
 
 from dairyspec.plans.streaming import stream_instrument_ingest
+from dairyspec.sources import instruments
 from dairyspec.streaming.ingest import RECORD, attached_stream
 
 LISTING = "path string, modification_time timestamp, length long, content binary"
@@ -15,6 +17,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_files_are_decoded_a_few_at_a_time():
+    files = pd.DataFrame({"path": [f"/{i}.spc" for i in range(300)], "length": 2, "content": [DAMAGED] * 300})
+    parts = list(instruments._decode_batches([files]))
+    assert max(map(len, parts)) <= instruments.FILES_AT_ONCE < 300
+    assert pd.concat(parts)["path"].tolist() == files["path"].tolist()
+
+
 def test_records_are_not_broadcast_to_arriving_files(spark):
     files = spark.createDataFrame([("/a.JM006 1.spc", datetime.datetime(2024, 1, 1), 2, DAMAGED)], LISTING)
     samples = spark.range(3).selectExpr("concat('JM006 ', id) as vial", "timestamp_seconds(id) as test_time", *[f"1 as {c}" for c in RECORD])
