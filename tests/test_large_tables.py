@@ -5,6 +5,7 @@ import datetime
 import pandas as pd
 import pytest
 
+from dairyspec.plans.ingest import asof_attach
 from dairyspec.plans.streaming import stream_instrument_ingest
 from dairyspec.sources import instruments
 from dairyspec.streaming.ingest import RECORD, attached_stream
@@ -24,6 +25,15 @@ def test_files_are_decoded_a_few_at_a_time():
     assert pd.concat(parts)["path"].tolist() == files["path"].tolist()
 
 
+def test_spectra_are_not_broadcast_to_their_records(spark):
+    at = "timestamp'2024-01-01 08:00:00' as"
+    spectra = spark.range(3).selectExpr("string(id) as path", "'JM006 1' as vial", f"{at} modification_time", "array(0.5D) as spectrum")
+    records = spark.range(1).selectExpr("'JM006 1' as vial", "id as sample_id", f"{at} test_time")
+    found = asof_attach(spectra, records)
+    assert "SortMergeJoin [path" in _plan(found) and "BroadcastHashJoin [path" not in _plan(found)
+    assert [r.sample_id for r in found.collect()] == [0, 0, 0]
+
+
 def test_records_are_not_broadcast_to_arriving_files(spark):
     files = spark.createDataFrame([("/a.JM006 1.spc", datetime.datetime(2024, 1, 1), 2, DAMAGED)], LISTING)
     samples = spark.range(3).selectExpr("concat('JM006 ', id) as vial", "timestamp_seconds(id) as test_time", *[f"1 as {c}" for c in RECORD])
