@@ -4,7 +4,9 @@ import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from dairyspec.operators.clean import clean_samples
 from dairyspec.plans.ingest import asof_attach
 from dairyspec.plans.streaming import stream_instrument_ingest
 from dairyspec.sources import instruments
@@ -18,6 +20,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("extra", ["spectrum"])
+def test_spectra_are_not_broadcast_when_samples_are_cleaned(spark, extra):
+    wide = spark.range(20).selectExpr(
+        "id as sample_id", "int(id % 3) as dim", "int(id % 2) as disease", "5D as disease_in", "1 as parity", "3D as totalfa",
+        "4D as lactose", "3D as protein", "double(id) as milkweightlbs", "100D as cells")
+    clean = clean_samples(wide, extra={extra: F.array(F.lit(0.5), F.lit(0.7))})
+    assert "SortMergeJoin [sample_id" in _plan(clean) and "BroadcastHashJoin [sample_id" not in _plan(clean)
+    assert clean.count() == 20
+
+
 def test_files_are_decoded_a_few_at_a_time():
     files = pd.DataFrame({"path": [f"/{i}.spc" for i in range(300)], "length": 2, "content": [DAMAGED] * 300})
     parts = list(instruments._decode_batches([files]))
