@@ -20,7 +20,7 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("extra", ["spectrum"])
+@pytest.mark.parametrize("extra", ["spectrum", "band_original"])
 def test_spectra_are_not_broadcast_when_samples_are_cleaned(spark, extra):
     wide = spark.range(20).selectExpr(
         "id as sample_id", "int(id % 3) as dim", "int(id % 2) as disease", "5D as disease_in", "1 as parity", "3D as totalfa",
