@@ -118,10 +118,11 @@ def spectrum_wide(long: DataFrame, keys=("sample_id",), wavenumbers: list[float]
     """Long (keys, wavenumber, value) rows back to one ``wn_`` column per wavenumber.
 
     The wavenumbers must be listed (from the axis) so the pivot needs no extra pass and
-    the output schema is fixed.
+    the output schema is fixed.  A sample's rows are brought together first: the pivot holds a
+    whole wide row for every sample of which a task has even one value.
     """
     names = {w: peak_column(w) for w in wavenumbers}
-    piv = long.groupBy(*keys).pivot("wavenumber", [float(w) for w in wavenumbers]).agg(F.first("value"))
+    piv = long.repartition(*keys).groupBy(*keys).pivot("wavenumber", [float(w) for w in wavenumbers]).agg(F.first("value"))
     return piv.select(*keys, *[F.col(f"`{float(w)}`").alias(names[w]) for w in wavenumbers])
 
 

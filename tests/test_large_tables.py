@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dairyspec.operators.clean import clean_samples
+from dairyspec.operators.features import spectrum_wide
 from dairyspec.plans.ingest import asof_attach
 from dairyspec.plans.streaming import stream_instrument_ingest
 from dairyspec.sources import instruments
@@ -30,6 +31,13 @@ def test_spectra_are_not_broadcast_when_samples_are_cleaned(spark, extra):
     assert clean.count() == 20
 
 
+def test_a_sample_is_pivoted_where_its_rows_meet(spark):
+    long = spark.range(6).selectExpr("id % 3 as sample_id", "1000D + int(id / 3) as wavenumber", "double(id) as value")
+    wide = spectrum_wide(long, wavenumbers=[1000.0, 1001.0])
+    assert _plan(wide).count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, wide.collect())) == [(0, 0.0, 3.0), (1, 1.0, 4.0), (2, 2.0, 5.0)]
+
+
 def test_files_are_decoded_a_few_at_a_time():
     files = pd.DataFrame({"path": [f"/{i}.spc" for i in range(300)], "length": 2, "content": [DAMAGED] * 300})
     parts = list(instruments._decode_batches([files]))
